@@ -70,7 +70,7 @@ def parse_short_date(c: Column, pivot: int = 70) -> Column:
     ok = c.rlike(rx)
     century = F.when(yy.cast("int") >= F.lit(pivot), F.lit("19")).otherwise(F.lit("20"))
     text = F.concat(F.regexp_extract(c, rx, 1), F.lit("."), F.regexp_extract(c, rx, 2), F.lit("."), century, yy)
-    return F.when(ok, F.try_to_date(text, F.lit("dd.MM.yyyy")))
+    return F.when(ok, F.try_to_date(text, "dd.MM.yyyy"))
 
 
 def format_short_date(c: Column) -> Column:
