@@ -42,14 +42,17 @@ def clean_raw_fields(fields: Column, table: str) -> Column:
     return F.transform(fields, one)
 
 
-def bind(rows: DataFrame, table: str, fields: str = "fields", keep: tuple[str, ...] = (), pivot: int = 70) -> DataFrame:
-    """Typed columns of ``table`` from a fields array, plus ``_reason``: the
-    first rule the line breaks, or NULL for a valid line."""
+def typed_and_reason(fields: Column, table: str, pivot: int = 70,
+                     expected_fields: Column | None = None) -> tuple[list[Column], Column]:
+    """Typed columns of ``table`` from a fields array, and the first rule the
+    line breaks (NULL for a valid line). ``expected_fields`` is the field
+    count to expect when it is not the column count (a raw file's header)."""
     cols = schemas.columns("core", table)
-    arr = F.col(fields)
-    texts = [arr.getItem(i) for i in range(len(cols))]
+    texts = [fields.getItem(i) for i in range(len(cols))]
     typed = [to_typed(t, c.type, pivot) for t, c in zip(texts, cols)]
-    count_bad = F.size(arr) != len(cols)
+    count_bad = F.size(fields) != len(cols)
+    if expected_fields is not None:
+        count_bad = count_bad | (F.size(fields) != expected_fields)
     value_bad = _any([t.isNotNull() & v.isNull() for t, v, c in zip(texts, typed, cols) if c.type != "string"])
     null_bad = _any([v.isNull() for v, c in zip(typed, cols) if not c.nullable])
     long_bad = _any([F.length(v) > c.max_length for v, c in zip(typed, cols) if c.max_length])
@@ -59,6 +62,32 @@ def bind(rows: DataFrame, table: str, fields: str = "fields", keep: tuple[str, .
         .when(null_bad, F.lit("null_required"))
         .when(long_bad, F.lit("too_long"))
     )
+    return typed, reason
+
+
+def column_rules(fields: Column, table: str, pivot: int = 70) -> Column:
+    """Per declared column of a line with the right field count: an array of
+    (column_name, is_null_in_not_null, does_not_convert, too_long) flags."""
+    cols = schemas.columns("core", table)
+    out = []
+    for i, c in enumerate(cols):
+        t = fields.getItem(i)
+        v = to_typed(t, c.type, pivot)
+        out.append(F.struct(
+            F.lit(c.name).alias("column_name"),
+            (v.isNull() & F.lit(not c.nullable) & t.isNull()).alias("null_bad"),
+            (t.isNotNull() & v.isNull()).alias("type_bad") if c.type != "string" else F.lit(False).alias("type_bad"),
+            (F.length(v) > c.max_length).alias("length_bad") if c.max_length else F.lit(False).alias("length_bad"),
+        ))
+    return F.when(F.size(fields) == len(cols), F.array(*out)).otherwise(
+        F.array().cast("array<struct<column_name:string,null_bad:boolean,type_bad:boolean,length_bad:boolean>>"))
+
+
+def bind(rows: DataFrame, table: str, fields: str = "fields", keep: tuple[str, ...] = (), pivot: int = 70) -> DataFrame:
+    """Typed columns of ``table`` from a fields array, plus ``_reason``: the
+    first rule the line breaks, or NULL for a valid line."""
+    cols = schemas.columns("core", table)
+    typed, reason = typed_and_reason(F.col(fields), table, pivot)
     out = [F.col(k) for k in keep] + [v.alias(c.name) for v, c in zip(typed, cols)] + [reason.alias("_reason")]
     return rows.select(*out)
 
