@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.session import path_exists
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), False),
@@ -57,12 +58,9 @@ class Warehouse:
         return f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception as e:  # no manifest yet: nothing published
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return None
-            raise
+        if not path_exists(self.spark, self.manifest_path):
+            return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def current_paths(self, layer: str, table: str) -> list[str]:
         """Folders holding a table's current rows: its latest replacing
