@@ -1,10 +1,11 @@
 """A warehouse of Parquet tables under one root folder, replaced atomically.
 
 Each table write goes to a new version folder ``<root>/<layer>/<table>/<version>``
-that no reader looks at yet. A write is *published* by appending one small
-file to the manifest ``<root>/_manifest`` naming the new versions; several
-tables published together appear in one manifest file, so readers see all of
-them or none. A failed write is never published, and the previous version
+that no reader looks at yet. A write is *published* by adding one small
+folder to the manifest ``<root>/_manifest`` naming the new versions; several
+tables published together appear in one such folder, committed by one job,
+so readers see all of them or none. Each publish has its own folder, so
+concurrent writers (such as standing loads) never share temporary files. A failed write is never published, and the previous version
 stays current. Earlier versions are kept, never removed here.
 """
 
@@ -60,7 +61,7 @@ class Warehouse:
     def _manifest(self) -> DataFrame | None:
         if not path_exists(self.spark, self.manifest_path):
             return None
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_path}/*")
 
     def current_paths(self, layer: str, table: str) -> list[str]:
         """Folders holding a table's current rows: its latest replacing
@@ -103,7 +104,8 @@ class Warehouse:
         """Make the given versions current, all together."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(w.layer, w.table, w.version, w.path, w.rows, w.mode, now) for w in written]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        folder = f"{self.manifest_path}/{new_version()}"
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(folder)
 
     def replace(self, tables: dict[tuple[str, str], DataFrame], mode: str = "replace") -> list[Written]:
         """Write every table, then publish them together. If any write fails,
