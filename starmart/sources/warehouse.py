@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,10 +108,19 @@ class Warehouse:
         folder = f"{self.manifest_path}/{new_version()}"
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(folder)
 
-    def replace(self, tables: dict[tuple[str, str], DataFrame], mode: str = "replace") -> list[Written]:
+    def replace(self, tables: dict[tuple[str, str], DataFrame], mode: str = "replace",
+                parallel: int = 4) -> list[Written]:
         """Write every table, then publish them together. If any write fails,
-        nothing is published and every table keeps its current contents."""
-        written = [self.write(df, layer, table, mode) for (layer, table), df in tables.items()]
+        nothing is published and every table keeps its current contents.
+        Up to ``parallel`` tables are written at once, as concurrent Spark
+        jobs sharing the cluster."""
+        items = list(tables.items())
+        if len(items) == 1 or parallel <= 1:
+            written = [self.write(df, layer, table, mode) for (layer, table), df in items]
+        else:
+            with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+                futures = [pool.submit(self.write, df, layer, table, mode) for (layer, table), df in items]
+                written = [f.result() for f in futures]
         self.publish(written)
         return written
 
