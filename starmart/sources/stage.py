@@ -67,8 +67,10 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """Only the lines of each file name's latest delivery."""
-    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    return lines.join(latest, ["file_name", "arrived_at"], "left_semi")
+    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("_latest")).withColumnRenamed(
+        "file_name", "_name")
+    cond = (lines["file_name"] == latest["_name"]) & lines["arrived_at"].eqNullSafe(latest["_latest"])
+    return lines.join(latest, cond, "left_semi")
 
 
 def select_stage_files(lines: DataFrame, pattern: str = "h_lineitem_[0-9].csv") -> DataFrame:
