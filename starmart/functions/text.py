@@ -65,12 +65,10 @@ def decimal_comma(c: Column) -> Column:
 def parse_short_date(c: Column, pivot: int = 70) -> Column:
     """Parse DD.MM.YY as a date, YY >= pivot meaning 19YY and otherwise 20YY.
     Any other text, or an impossible date, gives NULL."""
-    rx = r"^(\d{2})\.(\d{2})\.(\d{2})$"
-    yy = F.regexp_extract(c, rx, 3)
-    ok = c.rlike(rx)
-    century = F.when(yy.cast("int") >= F.lit(pivot), F.lit("19")).otherwise(F.lit("20"))
-    text = F.concat(F.regexp_extract(c, rx, 1), F.lit("."), F.regexp_extract(c, rx, 2), F.lit("."), century, yy)
-    return F.when(ok, F.try_to_date(text, "dd.MM.yyyy"))
+    yy = F.substring(c, 7, 2)
+    century = F.when(yy.try_cast("int") >= F.lit(pivot), F.lit("19")).otherwise(F.lit("20"))
+    text = F.concat(F.substring(c, 1, 6), century, yy)
+    return F.when(c.rlike(r"^\d\d\.\d\d\.\d\d$"), F.try_to_date(text, "dd.MM.yyyy"))
 
 
 def format_short_date(c: Column) -> Column:

@@ -9,8 +9,8 @@
 * ``raw_line_rejects``         raw lines that cannot load, with the first rule broken.
 * ``schema_violation_report``  staged values breaking type, NOT NULL or length, per column.
 
-Each job reads the stage line table once; per-stem differences are column
-expressions chosen by a CASE on the stem, not separate scans.
+Jobs over several stems run one small branch per stem (filtered by file
+name), which keeps every conversion expression within code generation.
 """
 
 from __future__ import annotations
@@ -28,14 +28,6 @@ from starmart.plans.view_sql import WHITESPACE_SQL
 from starmart.sources import stage as st
 
 
-def _case(key: Column, branches: dict[str, Column], otherwise: Column | None = None) -> Column:
-    items = list(branches.items())
-    expr = F.when(key == items[0][0], items[0][1])
-    for k, v in items[1:]:
-        expr = expr.when(key == k, v)
-    return expr if otherwise is None else expr.otherwise(otherwise)
-
-
 # ---------------------------------------------------------------- selection and parsing
 def select_stage_files_job(spark: SparkSession, tables_dir: str, pattern: str = "h_lineitem_[0-9].csv") -> DataFrame:
     return st.select_stage_files(st.read_stage_lines(spark, tables_dir), pattern)
@@ -169,15 +161,16 @@ PARSE_SHORT_DATES_SQL = _dates_sql()
 # ---------------------------------------------------------------- rejects and violations
 def raw_line_rejects(lines: DataFrame, pivot: int = 70) -> DataFrame:
     """Raw data lines of all stems that cannot load, with the first rule each
-    breaks, checked after cleaning against the stem's declared columns."""
-    rows = st.raw_rows(lines)
-    reasons = {}
+    breaks, checked after cleaning against the stem's declared columns.
+    One branch per stem keeps each conversion expression small enough for
+    code generation."""
+    parts = []
     for table, stem in schemas.STEMS.items():
-        _, reason = typed_and_reason(clean_raw_fields(F.col("fields"), table), table, pivot,
-                                     expected_fields=F.col("header_fields"))
-        reasons[stem] = reason
-    out = rows.select("file_name", "line_no", _case(F.col("stem"), reasons).alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+        rows = st.raw_rows(lines, stem).select(
+            "file_name", "line_no", "header_fields", clean_raw_fields(F.col("fields"), table).alias("clean"))
+        _, reason = typed_and_reason(F.col("clean"), table, pivot, expected_fields=F.col("header_fields"))
+        parts.append(rows.select("file_name", "line_no", reason.alias("reason")))
+    return reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
 
 
 def raw_line_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,31 +205,22 @@ def _raw_rejects_sql() -> str:
 RAW_LINE_REJECTS_SQL = _raw_rejects_sql()
 
 
-def tagged_stage_rows(lines: DataFrame) -> DataFrame:
-    """Staged data lines of every core table, tagged with the table whose
-    load pattern picks the file: (table_name, file_name, line_no, fields)."""
-    base = st.base_name()
-    tag = None
-    for table, pattern in schemas.LOAD_PATTERNS.items():
-        cond = base.rlike(st.pattern_regex(pattern))
-        tag = F.when(cond, F.lit(table)) if tag is None else tag.when(cond, F.lit(table))
-    picked = lines.where(st.in_area("stage")).withColumn("table_name", tag).where(F.col("table_name").isNotNull())
-    data = st.latest_lines(picked).where(F.col("line_no") > 1)
-    return data.select("table_name", "file_name", "line_no",
-                       F.col("line").alias("line"))
-
-
 def schema_violation_report(spark: SparkSession, lines: DataFrame, pivot: int = 70) -> DataFrame:
     """Per core table and column: staged values that are NULL in a NOT NULL
     column, do not convert, or are too long; lines with the wrong field
     count are counted once per table under column '*'. Every declared column
-    appears, zeros kept."""
-    rows = tagged_stage_rows(lines).select("table_name", st.split_fields("line", st.STAGE_SEP).alias("fields"))
-    ncols = _case(F.col("table_name"), {t: F.lit(len(schemas.columns("core", t))) for t in schemas.CORE})
-    rules = _case(F.col("table_name"), {t: column_rules(F.col("fields"), t, pivot) for t in schemas.CORE})
+    appears, zeros kept. Each table's lines become one row of flags per
+    column, aggregated map-side before the shuffle."""
     star = F.array(F.struct(F.lit("*").alias("column_name"), F.lit(False).alias("null_bad"),
                             F.lit(False).alias("type_bad"), F.lit(False).alias("length_bad")))
-    flagged = rows.select("table_name", (F.size("fields") != ncols).alias("count_bad"), F.inline(F.concat(rules, star)))
+    parts = []
+    for table, pattern in schemas.LOAD_PATTERNS.items():
+        rows = st.stage_rows(lines, pattern)
+        ncols = len(schemas.columns("core", table))
+        parts.append(rows.select(
+            F.lit(table).alias("table_name"), (F.size("fields") != ncols).alias("count_bad"),
+            F.inline(F.concat(column_rules(F.col("fields"), table, pivot), star))))
+    flagged = reduce(DataFrame.unionByName, parts)
 
     def n(c: str) -> Column:
         return F.sum(F.col(c).cast("bigint"))

@@ -54,3 +54,4 @@ def core_view(exports: Tables) -> dict[str, DataFrame]:
 def read_core_view(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Core view of the export tables in a folder."""
     return core_view(read_exports(spark, tables_dir, tables))
+

@@ -34,7 +34,7 @@ from starmart import schemas
 from starmart.operators.conform import bind, checked
 from starmart.plans.load import reload_mart
 from starmart.plans.stage_sql import REFRESH_ROWS_SQL, RELOAD_CORE_ROWS_SQL, pattern_sql
-from starmart.session import fresh_root
+from starmart.session import fresh_root, path_exists
 from starmart.sources import stage as st
 from starmart.sources.warehouse import Warehouse
 
@@ -45,11 +45,16 @@ LINES_SCHEMA = "file_name string, line_no bigint, line string, arrived_at timest
 
 def land(lines: DataFrame, landing: str) -> None:
     """Deliver stage lines into the landing folder, one sub-folder per core
-    table by load pattern; raw exports and unmatched names stay out."""
+    table by load pattern (one write for all tables); raw exports and
+    unmatched names stay out."""
     base = st.base_name()
+    tag = None
     for table, pattern in schemas.LOAD_PATTERNS.items():
-        picked = lines.where(st.in_area("stage") & base.rlike(st.pattern_regex(pattern)))
-        picked.select("file_name", "line_no", "line", "arrived_at").write.mode("append").parquet(f"{landing}/{table}")
+        cond = base.rlike(st.pattern_regex(pattern))
+        tag = F.when(cond, F.lit(table)) if tag is None else tag.when(cond, F.lit(table))
+    picked = lines.where(st.in_area("stage")).withColumn("table", tag).where(F.col("table").isNotNull())
+    (picked.select("file_name", "line_no", "line", "arrived_at", "table")
+     .write.mode("append").partitionBy("table").parquet(landing))
 
 
 class StandingLoad:
@@ -59,7 +64,7 @@ class StandingLoad:
         self.spark = spark
         self.wh = wh
         self.table = table
-        self.landing = f"{landing.rstrip('/')}/{table}"
+        self.landing = f"{landing.rstrip('/')}/table={table}"
         self.checkpoint = f"{checkpoint.rstrip('/')}/{table}"
         self.run = 1
 
@@ -114,7 +119,8 @@ def drain(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str, run
     """Run the standing loads of the given tables over what has landed, all
     at once, and wait until every one has finished."""
     for t in tables:
-        spark.createDataFrame([], LINES_SCHEMA).write.mode("append").parquet(f"{landing}/{t}")
+        if not path_exists(spark, f"{landing}/table={t}"):
+            spark.createDataFrame([], LINES_SCHEMA).write.mode("append").parquet(f"{landing}/table={t}")
     queries = [StandingLoad(spark, wh, t, landing, checkpoint).start(run) for t in tables]
     errors = []
     for q in queries:
