@@ -9,8 +9,8 @@
 * ``raw_line_rejects``         raw lines that cannot load, with the first rule broken.
 * ``schema_violation_report``  staged values breaking type, NOT NULL or length, per column.
 
-Jobs over several stems run one small branch per stem (filtered by file
-name), which keeps every conversion expression within code generation.
+Jobs over several stems read the lines once and look each line's declared
+columns up by its table, so the expressions stay small.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.text import decimal_comma, parse_short_date, strip_ws
-from starmart.operators.conform import clean_raw_fields, column_rules, typed_and_reason
+from starmart.operators.conform import column_violations, first_rule, line_flags
 from starmart.plans.stage_sql import convert_sql, fields_sql, pattern_sql, picked_lines_sql
 from starmart.plans.view_sql import WHITESPACE_SQL
 from starmart.sources import stage as st
@@ -129,7 +129,7 @@ def parse_short_dates(lines: DataFrame, pivot: int = 70) -> DataFrame:
     for stem, names in DATE_COLUMNS.items():
         cols = [c.name for c in schemas.columns("core", schemas.TABLE_OF_STEM[stem])]
         rows = st.read_stage_csv(lines, stem)
-        cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col("fields").getItem(cols.index(n)).alias("text"))
+        cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.get(F.col("fields"), F.lit(cols.index(n))).alias("text"))
                           for n in names])
         parts.append(rows.select("file_name", "line_no", F.inline(cells)))
     cells = reduce(DataFrame.unionByName, parts)
@@ -161,16 +161,30 @@ PARSE_SHORT_DATES_SQL = _dates_sql()
 # ---------------------------------------------------------------- rejects and violations
 def raw_line_rejects(lines: DataFrame, pivot: int = 70) -> DataFrame:
     """Raw data lines of all stems that cannot load, with the first rule each
-    breaks, checked after cleaning against the stem's declared columns.
-    One branch per stem keeps each conversion expression small enough for
-    code generation."""
-    parts = []
-    for table, stem in schemas.STEMS.items():
-        rows = st.raw_rows(lines, stem).select(
-            "file_name", "line_no", "header_fields", clean_raw_fields(F.col("fields"), table).alias("clean"))
-        _, reason = typed_and_reason(F.col("clean"), table, pivot, expected_fields=F.col("header_fields"))
-        parts.append(rows.select("file_name", "line_no", reason.alias("reason")))
-    return reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
+    breaks, checked after cleaning against the stem's declared columns, in
+    one pass over the raw lines."""
+    rows = st.raw_rows(lines).select("file_name", "line_no", "stem", "header_fields", "fields")
+    table = _table_of_stem(F.col("stem"))
+    flags = line_flags(rows, table, keep=("file_name", "line_no"), pivot=pivot, clean=True,
+                       expected_fields=F.col("header_fields"))
+    out = flags.select("file_name", "line_no", first_rule(flags).alias("reason"))
+    return out.where(F.col("reason").isNotNull())
+
+
+def _table_of_stem(stem: Column) -> Column:
+    pairs = []
+    for s_, t in schemas.TABLE_OF_STEM.items():
+        pairs += [F.lit(s_), F.lit(t)]
+    return F.try_element_at(F.create_map(*pairs), stem)
+
+
+def _table_of_file() -> Column:
+    """The core table whose load pattern picks a staged file, or NULL."""
+    tag = None
+    for table, pattern in schemas.LOAD_PATTERNS.items():
+        cond = st.base_name().rlike(st.pattern_regex(pattern))
+        tag = F.when(cond, F.lit(table)) if tag is None else tag.when(cond, F.lit(table))
+    return tag
 
 
 def raw_line_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,25 +223,20 @@ def schema_violation_report(spark: SparkSession, lines: DataFrame, pivot: int =
     """Per core table and column: staged values that are NULL in a NOT NULL
     column, do not convert, or are too long; lines with the wrong field
     count are counted once per table under column '*'. Every declared column
-    appears, zeros kept. Each table's lines become one row of flags per
-    column, aggregated map-side before the shuffle."""
-    star = F.array(F.struct(F.lit("*").alias("column_name"), F.lit(False).alias("null_bad"),
-                            F.lit(False).alias("type_bad"), F.lit(False).alias("length_bad")))
-    parts = []
-    for table, pattern in schemas.LOAD_PATTERNS.items():
-        rows = st.stage_rows(lines, pattern)
-        ncols = len(schemas.columns("core", table))
-        parts.append(rows.select(
-            F.lit(table).alias("table_name"), (F.size("fields") != ncols).alias("count_bad"),
-            F.inline(F.concat(column_rules(F.col("fields"), table, pivot), star))))
-    flagged = reduce(DataFrame.unionByName, parts)
+    appears, zeros kept. One pass over the staged lines of all tables; each
+    line becomes one row of flags per column, aggregated map-side before
+    the shuffle."""
+    picked = lines.where(st.in_area("stage")).withColumn("_tag", _table_of_file()).where(F.col("_tag").isNotNull())
+    data = st.latest_lines(picked).where(F.col("line_no") > 1)
+    rows = data.select("_tag", st.split_fields("line", st.STAGE_SEP).alias("fields"))
+    flagged = column_violations(line_flags(rows, F.col("_tag"), pivot=pivot))
 
     def n(c: str) -> Column:
         return F.sum(F.col(c).cast("bigint"))
 
     counts = flagged.groupBy("table_name", "column_name").agg(
         n("null_bad").alias("null_count"), n("type_bad").alias("type_count"), n("length_bad").alias("length_count"),
-        F.sum(F.when(F.col("column_name") == "*", F.col("count_bad").cast("bigint")).otherwise(0)).alias("field_count"))
+        n("count_bad").alias("field_count"))
     declared = spark.createDataFrame(
         [(t, c.name) for t in schemas.CORE for c in schemas.columns("core", t)] + [(t, "*") for t in schemas.CORE],
         "table_name string, column_name string")
