@@ -271,3 +271,55 @@ def _violations_sql() -> str:
 
 SCHEMA_VIOLATION_REPORT_SQL = _violations_sql()
 
+
+
+# ---------------------------------------------------------------- deliveries
+def stage_delivery_report(lines: DataFrame) -> DataFrame:
+    """Per staged file name: how often it was delivered, its first and last
+    arrival, the line count of the latest delivery (header included), and
+    whether any earlier delivery differs from the latest one. Deliveries
+    are compared exactly: each earlier delivery's lines are joined to the
+    latest delivery's on line number and text."""
+    staged = lines.where(st.in_area("stage"))
+    per_delivery = staged.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
+    latest = st.latest_lines(staged).select("file_name", "line_no", "line")
+    latest_n = latest.groupBy("file_name").agg(F.count(F.lit(1)).alias("latest_n"))
+    matched = (
+        staged.join(latest.withColumnRenamed("line", "latest_line"), ["file_name", "line_no"])
+        .where(F.col("line") == F.col("latest_line"))
+        .groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("matched"))
+    )
+    deliveries = per_delivery.join(latest_n, "file_name").join(matched, ["file_name", "arrived_at"], "left")
+    differs = (F.col("n") != F.col("latest_n")) | (F.coalesce(F.col("matched"), F.lit(0)) != F.col("latest_n"))
+    return deliveries.groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+        F.max("latest_n").cast("bigint").alias("lines"),
+        F.max(differs).alias("changed"),
+    )
+
+
+def stage_delivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_delivery_report(st.read_stage_lines(spark, tables_dir))
+
+
+STAGE_DELIVERY_REPORT_SQL = """
+WITH staged AS (SELECT * FROM h_stage_files WHERE regexp_matches(file_name, '(^|/)stage/')),
+latest AS (SELECT s.file_name, s.line_no, s.line FROM staged s
+           JOIN (SELECT file_name, max(arrived_at) AS arrived_at FROM staged GROUP BY file_name) d
+             ON s.file_name = d.file_name AND s.arrived_at = d.arrived_at),
+deliveries AS (SELECT DISTINCT file_name, arrived_at FROM staged),
+differs AS (
+  SELECT d.file_name, d.arrived_at,
+         EXISTS (SELECT line_no, line FROM staged s WHERE s.file_name = d.file_name AND s.arrived_at = d.arrived_at
+                 EXCEPT SELECT line_no, line FROM latest l WHERE l.file_name = d.file_name)
+      OR EXISTS (SELECT line_no, line FROM latest l WHERE l.file_name = d.file_name
+                 EXCEPT SELECT line_no, line FROM staged s WHERE s.file_name = d.file_name AND s.arrived_at = d.arrived_at)
+         AS changed
+  FROM deliveries d)
+SELECT f.file_name, CAST(count(*) AS BIGINT) AS deliveries, min(f.arrived_at) AS first_arrived_at,
+       max(f.arrived_at) AS last_arrived_at,
+       CAST((SELECT count(*) FROM latest l WHERE l.file_name = f.file_name) AS BIGINT) AS lines,
+       bool_or(f.changed) AS changed
+FROM differs f GROUP BY f.file_name"""

@@ -104,3 +104,16 @@ def test_reload_core_publishes_all_tables_or_none(spark, scratch):
     with pytest.raises(Exception):
         reload_core(wh, broken)
     assert wh.read("core", "region").where(F.col("r_name") == "AFRICA").count() == 1
+
+
+def test_delivery_report_sees_a_changed_redelivery(spark):
+    from starmart.plans.stage_queries import stage_delivery_report
+
+    same_a = stage_file("stage/b/h_nation.csv", "nation", NATION, dt.datetime(2026, 1, 5))
+    same_b = stage_file("stage/b/h_nation.csv", "nation", NATION, dt.datetime(2026, 1, 6))
+    changed = stage_file("stage/b/h_region.csv", "region", ["0;AFRICA;c"], dt.datetime(2026, 1, 5))
+    latest = stage_file("stage/b/h_region.csv", "region", ["0;AFRICA;changed"], dt.datetime(2026, 1, 7))
+    report = {r["file_name"]: r for r in stage_delivery_report(lines_df(spark, same_a, same_b, changed, latest)).collect()}
+    assert (report["stage/b/h_nation.csv"]["deliveries"], report["stage/b/h_nation.csv"]["changed"]) == (2, False)
+    assert (report["stage/b/h_region.csv"]["deliveries"], report["stage/b/h_region.csv"]["changed"]) == (2, True)
+    assert report["stage/b/h_region.csv"]["lines"] == 2

@@ -53,3 +53,31 @@ def test_quoting_round_trips_through_the_splitter(spark):
     line = df.select(F.array_join(F.transform("f", lambda x: quote_field(x, ";")), ";").alias("l"))
     back = line.select(split_fields("l", ";").alias("f")).first()["f"]
     assert back == fields
+
+
+def test_quoting_round_trip_holds_for_many_generated_rows(spark):
+    """Law: formatting fields as a staged line and splitting it again gives
+    the fields back, for fields mixing delimiters, quotes, padding and
+    non-ASCII text (generated for the test)."""
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "Z", " ", "\t", ";", '"', "|", ",", "é", "Ж", "日", "0", "."]
+    rows = []
+    for _ in range(400):
+        n = rng.randint(1, 6)
+        rows.append(([None if rng.random() < 0.1 else "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+                      for _ in range(n)],))
+    df = spark.createDataFrame(rows, "f array<string>")
+    line = F.array_join(F.transform("f", lambda x: quote_field(x, ";")), ";")
+    back = df.select("f", split_fields(line, ";").alias("g"))
+    assert back.where(~F.col("f").eqNullSafe(F.col("g"))).count() == 0
+
+
+def test_strip_is_idempotent_and_commutes_with_decimal_commas(spark):
+    df = spark.createDataFrame([(" 1,5\t",), ("a , b",), (" ",), (None,), (" x　",)], "v string")
+    once = strip_ws(F.col("v"))
+    assert df.where(~strip_ws(once).eqNullSafe(once)).count() == 0
+    a = F.translate(strip_ws(F.col("v")), ",", ".")
+    b = strip_ws(F.translate(F.col("v"), ",", "."))
+    assert df.where(~a.eqNullSafe(b)).count() == 0
