@@ -144,7 +144,8 @@ def line_flags(rows: DataFrame, table: Column, fields: str = "fields", keep: tup
     if expected_fields is not None:
         first.append(expected_fields.alias("_expected"))
     if clean:
-        rows = rows.withColumn(fields, clean_any_fields(arr, table))
+        rows = rows.withColumn("_types", declared_types(table)).withColumn(
+            fields, clean_any_fields(arr, F.col("_types"))).drop("_types")
     for i in range(MAX_FIELDS):
         t, ty = _at(arr, i), _at(types, i)
         first += [t.alias(f"_t{i}"), ty.alias(f"_ty{i}"),
@@ -169,10 +170,15 @@ def line_flags(rows: DataFrame, table: Column, fields: str = "fields", keep: tup
     return texts.select(*second)
 
 
-def clean_any_fields(fields: Column, table: Column) -> Column:
+def declared_types(table: Column) -> Column:
+    """Array of the declared column types of the core table named by ``table``."""
+    return _declared(table, "type")
+
+
+def clean_any_fields(fields: Column, types: Column) -> Column:
     """Raw export cleaning for lines of any table: every field stripped, and
-    decimal commas turned into points at the table's numeric positions."""
-    types = _declared(table, "type")
+    decimal commas turned into points where ``types`` (the row's declared
+    column types, ``declared_types``) says the position is numeric."""
 
     def one(x: Column, i: Column) -> Column:
         s = strip_ws(x)

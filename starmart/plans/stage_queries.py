@@ -74,7 +74,7 @@ READ_RAW_EXPORT_SQL = f"SELECT file_name, line_no, n_fields, fields FROM {_raw_s
 
 # ---------------------------------------------------------------- cleaning
 def _well_formed_raw(lines: DataFrame, stem: str) -> DataFrame:
-    return st.raw_rows(lines, stem).where(F.col("n_fields") == F.col("header_fields"))
+    return st.raw_rows(lines, stem, well_formed=True)
 
 
 def strip_string_padding(lines: DataFrame, stem: str = "h_lineitem") -> DataFrame:

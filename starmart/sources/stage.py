@@ -101,21 +101,27 @@ def read_stage_csv(lines: DataFrame, stem: str = "h_order") -> DataFrame:
     return data.select("file_name", "line_no", split_fields("line", STAGE_SEP).alias("fields"))
 
 
-def raw_rows(lines: DataFrame, stem: str | None = None) -> DataFrame:
+def raw_rows(lines: DataFrame, stem: str | None = None, well_formed: bool = False) -> DataFrame:
     """Raw export data lines, parsed: (file_name, line_no, arrived_at, stem,
-    n_fields, header_fields, fields). ``header_fields`` is the field count of
-    the file's own header line."""
+    n_fields, header_fields, header, fields). ``header_fields`` is the field
+    count of the file's own header line. With ``well_formed``, only lines
+    with as many fields as their header; that test is part of the join to
+    the headers, so the line is tokenised once rather than again inside a
+    pushed-down filter."""
     name_rx = (r"^" + re.escape(stem) + r"\.dsv$") if stem else r"\.dsv$"
     picked = latest_lines(lines.where(F.col("file_name").endswith(".dsv") & base_name().rlike(name_rx)))
-    parsed = picked.select(
+    data = picked.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "arrived_at",
         F.regexp_extract(base_name(), r"^(.*)\.dsv$", 1).alias("stem"),
         split_fields("line", RAW_SEP).alias("fields"),
     )
-    headers = parsed.where(F.col("line_no") == 1).select(
-        "file_name", F.size("fields").alias("header_fields"), F.col("fields").alias("header"))
-    data = parsed.where(F.col("line_no") > 1)
-    out = data.join(headers, "file_name", "left")
+    headers = raw_headers(lines, stem).select(
+        F.col("file_name").alias("_hname"), F.size("header").alias("header_fields"), "header")
+    cond = data["file_name"] == headers["_hname"]
+    if well_formed:
+        out = data.join(headers, cond & (F.size(data["fields"]) == headers["header_fields"]), "inner")
+    else:
+        out = data.join(headers, cond, "left")
     return out.select("file_name", "line_no", "arrived_at", "stem", F.size("fields").cast("bigint").alias("n_fields"),
                       "header_fields", "header", "fields")
 
@@ -124,3 +130,13 @@ def read_raw_export(lines: DataFrame, stem: str = "h_lineitem") -> DataFrame:
     """Raw pipe-delimited data lines of one stem as (file_name, line_no,
     n_fields, fields); text is kept as delivered."""
     return raw_rows(lines, stem).select("file_name", "line_no", "n_fields", "fields")
+
+
+def raw_headers(lines: DataFrame, stem: str | None = None) -> DataFrame:
+    """Header fields of each raw export (latest delivery): (file_name, stem,
+    header)."""
+    name_rx = (r"^" + re.escape(stem) + r"\.dsv$") if stem else r"\.dsv$"
+    heads = lines.where((F.col("line_no") == 1) & F.col("file_name").endswith(".dsv") & base_name().rlike(name_rx))
+    latest = heads.groupBy("file_name").agg(F.max_by("line", "arrived_at").alias("line"))
+    return latest.select("file_name", F.regexp_extract(base_name(), r"^(.*)\.dsv$", 1).alias("stem"),
+                         split_fields("line", RAW_SEP).alias("header"))
