@@ -187,7 +187,7 @@ def pipe_resume_job(spark: SparkSession, tables_dir: str, root: str | None = Non
     wh = Warehouse(spark, root or fresh_root(spark))
     landing, checkpoint = stage_paths(wh.root)
     lines = st.read_stage_lines(spark, tables_dir)
-    stop = F.lit(stop_at).cast("timestamp_ntz")
+    stop = F.lit(stop_at.isoformat(sep=" ")).cast("timestamp_ntz")
     land(lines.where(F.col("arrived_at") <= stop), landing)
     drain(spark, wh, landing, checkpoint, run=1)
     land(lines.where(F.col("arrived_at") > stop), landing)
