@@ -23,25 +23,10 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import decimal_comma, strip_ws, to_typed
 
-REASONS = ("field_count", "bad_value", "null_required", "too_long")
-
-
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def clean_raw_fields(fields: Column, table: str) -> Column:
-    """Raw export cleaning: strip every field, and turn decimal commas into
-    points in the fields of numeric columns."""
-    numeric = [i for i, c in enumerate(schemas.columns("core", table)) if c.type in ("bigint", "double")]
-
-    def one(x: Column, i: Column) -> Column:
-        s = strip_ws(x)
-        return F.when(i.isin(numeric), decimal_comma(s)).otherwise(s) if numeric else s
-
-    return F.transform(fields, one)
-
-
 def _typed(rows: DataFrame, table: str, fields: str, keep: tuple[str, ...], pivot: int,
            extra: tuple[Column, ...] = ()) -> DataFrame:
     """First of two projections: the field texts and their typed values, as

@@ -6,7 +6,7 @@ rounded half away from zero, DD.MM.YY dates with the century pivot at 70."""
 from __future__ import annotations
 
 from starmart import schemas
-from starmart.plans.view_sql import MART_VIEW_CTES, WHITESPACE_SQL
+from starmart.plans.view_sql import MART_VIEW_CTES
 
 _UNQUOTE = (
     "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"')"
@@ -80,5 +80,3 @@ REFRESH_ROWS_SQL = (
         + [f"SELECT 'mart' AS layer, '{t}' AS table_name, count(*) AS rows FROM {t}" for t in schemas.MART_BUILD_ORDER]
     )
 )
-
-STRIP_SQL = f"trim(%s, {WHITESPACE_SQL})"
