@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +74,10 @@ class StandingLoad:
         return f"handled_{self.table}"
 
     def handled(self) -> DataFrame:
-        return self.wh.read("pipes", self.handled_table) if self.wh.current_paths("pipes", self.handled_table) else \
-            self.spark.createDataFrame([], HANDLED_SCHEMA)
+        paths = self.wh.current_paths("pipes", self.handled_table)
+        if not paths:
+            return self.spark.createDataFrame([], HANDLED_SCHEMA)
+        return self.spark.read.schema(HANDLED_SCHEMA).parquet(*paths)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = self.handled()
@@ -87,19 +90,22 @@ class StandingLoad:
                             st.split_fields("line", st.STAGE_SEP).alias("fields"))
         typed = bind(rows, self.table, keep=("file_name", "arrived_at"))
         bad_files = typed.where(F.col("_reason").isNotNull()).select("file_name").distinct()
-        good = typed.join(bad_files, "file_name", "left_anti").cache()
+        good = typed.join(bad_files, "file_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         counts = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
         records = new.join(counts, "file_name", "left").select(
             F.lit(self.table).alias("table_name"), "file_name",
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "arrived_at",
-            F.lit(self.run).cast("bigint").alias("run"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        if records.limit(1).count() == 0:
+            F.lit(self.run).cast("bigint").alias("run"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if records.count() == 0:
+                return
+            data = self.wh.write(checked(good, "core", self.table), "core", self.table, mode="append")
+            marks = self.wh.write(records, "pipes", self.handled_table, mode="append")
+            self.wh.publish([data, marks])
+        finally:
+            records.unpersist()
             good.unpersist()
-            return
-        data = self.wh.write(checked(good, "core", self.table), "core", self.table, mode="append")
-        marks = self.wh.write(records, "pipes", self.handled_table, mode="append")
-        self.wh.publish([data, marks])
-        good.unpersist()
 
     def start(self, run: int = 1):
         """Start the query; it drains what has landed and stops."""
