@@ -107,3 +107,14 @@ def test_repeated_order_doubles_its_lines_and_orphans_stay(spark, scratch):
     assert fact.where("l_orderkey = 2 AND o_custkey IS NULL").count() == 1
     with pytest.raises(Exception):
         Warehouse(spark, scratch).replace({("mart", "lineitem_order_fact"): checked(fact, "mart", "lineitem_order_fact")})
+
+
+def test_queries_on_a_materialised_mart_match_the_views(spark, sf0001, scratch):
+    from starmart.plans.load import reload_mart
+    from starmart.sources.tables import read_core_view
+
+    reload_mart(Warehouse(spark, scratch), read_core_view(spark, sf0001))
+    for job in (mq.mart_pricing_summary_job, mq.mart_local_supplier_volume_job, mq.mart_returned_item_reporting_job):
+        on_views = [tuple(r) for r in job(spark, sf0001).collect()]
+        on_tables = [tuple(r) for r in job(spark, sf0001, root=scratch).collect()]
+        assert on_views == on_tables and on_views
