@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import decimal_comma, strip_ws, to_typed
 
+
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 

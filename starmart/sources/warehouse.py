@@ -5,8 +5,10 @@ that no reader looks at yet. A write is *published* by adding one small
 folder to the manifest ``<root>/_manifest`` naming the new versions; several
 tables published together appear in one such folder, committed by one job,
 so readers see all of them or none. Each publish has its own folder, so
-concurrent writers (such as standing loads) never share temporary files. A failed write is never published, and the previous version
-stays current. Earlier versions are kept, never removed here.
+concurrent writers (such as standing loads) never share temporary files.
+A failed write is never published, and the previous version stays current.
+A table's contents are its latest replacing version plus the versions
+appended after it. Earlier versions are kept, never removed here.
 """
 
 from __future__ import annotations
