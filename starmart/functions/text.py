@@ -51,10 +51,15 @@ def unquote_field(f: Column) -> Column:
 
 def split_fields(line: Column | str, sep: str) -> Column:
     """Split a delimited line into its fields, honouring double-quote
-    enclosure, as an array of strings."""
+    enclosure, as an array of strings. A line without any quote (most staged
+    lines) is split on the delimiter directly, which is several times
+    cheaper than the quote-aware regular expression and gives the same
+    fields."""
     line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field_pattern(sep)), 1)
-    return F.transform(raw, unquote_field)
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field_pattern(sep)), 1), unquote_field)
+    plain = F.transform(F.split(line, re.escape(sep), -1), lambda x: F.when(x != "", x))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def decimal_comma(c: Column) -> Column:
