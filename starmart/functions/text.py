@@ -34,7 +34,7 @@ def field_pattern(sep: str) -> str:
     doubled, and followed by a delimiter or the end, or any run of
     non-delimiter characters."""
     s = re.escape(sep)
-    return s + '("(?:[^"]|"")*"(?=' + s + "|$)|[^" + s + "]*)"
+    return s + '("[^"]*(?:""[^"]*)*"(?=' + s + "|$)|[^" + s + "]*)"
 
 
 def unquote_field(f: Column) -> Column:
