@@ -13,11 +13,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import connected_components, documents, mixed, shingle_hashes, stored, texts_as_bytes
+from starmart.llm.shared import candidate_blocks, connected_components, documents, mixed, shingle_hashes, stored, texts_as_bytes
 
 BANDS = 40
 ROWS = 5
-BLOCK = 4096
 
 
 @cache
@@ -115,7 +114,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Equal sets are one class, named by its smallest doc_id. Classes that share
     a band's key get an edge to the smallest class of that key, so a key of n
     classes costs n - 1 edges. Each connected group of candidates is then
-    compared on full sets. Groups over BLOCK classes are dealt to blocks and
+    compared on full sets. Groups over a bounded number of classes are dealt to blocks and
     every pair of blocks is a task of its own, so tasks stay bounded and no
     link is lost. A pair at 75 % similarity shares none of the 40 band keys
     with a chance of about 2 in 100,000.
@@ -127,14 +126,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     table = stored(sketches(docs), "sketches")
     classes = (table.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("set_id", "first.*"))
-    keys = classes.select("doc_id", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = connected_components(keys.join(hubs, "key").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # Block pairs (low, high) that a member takes part in.
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "node", "component", "mine", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+    members = candidate_blocks(classes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key")))
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
