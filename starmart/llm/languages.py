@@ -121,7 +121,7 @@ class LanguageModel:
             out[k] = labels[a : a + n]
         return out
 
-    def label(self, texts: list[str | None], chars: int = 1_000_000) -> list[tuple[str, float, list[tuple[str, int]]]]:
+    def label(self, texts: list[str | None], chars: int = 250_000) -> list[tuple[str, float, list[tuple[str, int]]]]:
         """For each text its main language, a confidence from 0 to 1, and its
         spans as (language, letters).
 
@@ -207,7 +207,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     span = pa.struct([("lang", pa.string()), ("letters", pa.int64())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
             texts = batch.column("text").to_pylist()
             found = model.label(texts) if model.languages else [(UNDETERMINED, 0.0, [])] * len(texts)
             lang, score, spans = zip(*found) if found else ((), (), ())

@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = (table.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("set_id", "first.*"))
     members = candidate_blocks(classes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key")))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.hint("merge"), "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])

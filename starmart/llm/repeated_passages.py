@@ -73,7 +73,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the text outside the spans, and removed: the spans with
     their places in the original text (empty if there are none)."""
     docs = docs.drop("removed")
-    joined = docs.join(spans.withColumnRenamed("spans", "removed"), "doc_id", "left").select(
+    joined = docs.join(spans.withColumnRenamed("spans", "removed").hint("merge"), "doc_id", "left").select(
         *docs.columns, F.coalesce("removed", F.array().cast(spans.schema["spans"].dataType)).alias("removed"))
     names = joined.columns
 
