@@ -32,9 +32,10 @@ def field_pattern(sep: str) -> str:
     delimiter in front of it (a line is tokenised with the delimiter
     prepended). A field is either enclosed in double quotes, with inner quotes
     doubled, and followed by a delimiter or the end, or any run of
-    non-delimiter characters."""
+    non-delimiter characters. The quantifiers give nothing back, so a field of
+    any length needs no stack."""
     s = re.escape(sep)
-    return s + '("[^"]*(?:""[^"]*)*"(?=' + s + "|$)|[^" + s + "]*)"
+    return s + '("[^"]*+(?:""[^"]*+)*+"(?=' + s + r"|\z)|[^" + s + "]*)"
 
 
 def unquote_field(f: Column) -> Column:
@@ -73,7 +74,7 @@ def parse_short_date(c: Column, pivot: int = 70) -> Column:
     yy = F.substring(c, 7, 2)
     century = F.when(yy.try_cast("int") >= F.lit(pivot), F.lit("19")).otherwise(F.lit("20"))
     text = F.concat(F.substring(c, 1, 6), century, yy)
-    return F.when(c.rlike(r"^\d\d\.\d\d\.\d\d$"), F.try_to_date(text, "dd.MM.yyyy"))
+    return F.when(c.rlike(r"^\d\d\.\d\d\.\d\d\z"), F.try_to_date(text, "dd.MM.yyyy"))
 
 
 def format_short_date(c: Column) -> Column:
@@ -83,20 +84,25 @@ def format_short_date(c: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """Integer from decimal text, a fraction rounded half away from zero;
-    text that is not a number gives NULL."""
-    return F.round(text.try_cast("decimal(38,6)"), 0).try_cast("bigint")
+    text that is not a number gives NULL. The first fractional digit alone
+    decides, so no digit is rounded twice."""
+    whole = F.regexp_extract(text, r"^[+-]?(\d*)", 1)
+    up = (F.regexp_extract(text, r"\.(\d)", 1) >= "5").cast("int")
+    size = F.when(whole == "", F.lit(0)).otherwise(whole.try_cast("decimal(38,0)")) + up
+    number = F.when(text.try_cast("double").isNotNull(), F.when(text.startswith("-"), -size).otherwise(size))
+    return number.try_cast("bigint")
 
 
 def to_double(text: Column) -> Column:
     """Double from decimal text; text that is not a number gives NULL."""
-    ok = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    ok = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z")
     return F.when(ok, text.try_cast("double"))
 
 
 def to_typed(text: Column, type_: str, pivot: int = 70) -> Column:
     """Convert field text to a declared type, NULL where it does not convert."""
     if type_ == "bigint":
-        ok = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+        ok = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z")
         return F.when(ok, to_integer(text))
     if type_ == "double":
         return to_double(text)

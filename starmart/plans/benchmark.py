@@ -24,7 +24,11 @@ from starmart.session import fresh_root
 from starmart.sources.tables import read_core_view
 from starmart.sources.warehouse import Warehouse
 
-SIZES = {"small": 2, "large": 8}
+
+def sizes_of(spark: SparkSession) -> dict[str, int]:
+    """Shuffle partitions of the two runs: one and three for each core of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"small": cores, "large": 3 * cores}
 
 
 def refresh_from_exports(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
@@ -34,14 +38,14 @@ def refresh_from_exports(spark: SparkSession, tables_dir: str, wh: Warehouse) ->
     reload_mart(wh)
 
 
-def time_queries(spark: SparkSession, wh: Warehouse, sizes: dict[str, int] = SIZES) -> DataFrame:
+def time_queries(spark: SparkSession, wh: Warehouse, sizes: dict[str, int] | None = None) -> DataFrame:
     """(query, layer, size, shuffle_partitions, seconds) per run."""
     core = {t: wh.read("core", t) for t in schemas.CORE}
     mart = {t: wh.read("mart", t) for t in schemas.MART}
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:
-        for size, partitions in sizes.items():
+        for size, partitions in (sizes or sizes_of(spark)).items():
             spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
             for layer, queries, tables in (("core", CORE_QUERIES, core), ("mart", MART_QUERIES, mart)):
                 for q, fn in queries.items():

@@ -26,10 +26,7 @@ from starmart.plans.mart_queries import (
     _add_months,
     _date,
     _forecasting_revenue_change_sql,
-    _market_share_sql,
     _pricing_summary_sql,
-    _profit_sql,
-    _returned_item_sql,
     _shipping_priority_sql,
     asc,
     desc,
@@ -183,21 +180,6 @@ def core_volume_shipping(core: Tables, nation_a: str = "INDIA", nation_b: str =
     return out.orderBy(asc("supp_nation"), asc("cust_nation"), asc("l_year"))
 
 
-CORE_VOLUME_SHIPPING_SQL = with_core(f"""
-SELECT supp_nation, cust_nation, l_year, CAST(sum(volume) AS DOUBLE) AS revenue
-FROM (
-  SELECT n1.n_name AS supp_nation, n2.n_name AS cust_nation,
-         CAST(extract(year FROM l_shipdate) AS BIGINT) AS l_year, {NET_SQL} AS volume
-  FROM supplier, lineitem, orders, customer, nation n1, nation n2
-  WHERE s_suppkey = l_suppkey AND o_orderkey = l_orderkey AND c_custkey = o_custkey
-    AND s_nationkey = n1.n_nationkey AND c_nationkey = n2.n_nationkey
-    AND ((n1.n_name = 'INDIA' AND n2.n_name = 'SAUDI ARABIA') OR (n1.n_name = 'SAUDI ARABIA' AND n2.n_name = 'INDIA'))
-    AND l_shipdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31'
-) AS shipping
-GROUP BY supp_nation, cust_nation, l_year
-ORDER BY supp_nation NULLS LAST, cust_nation NULLS LAST, l_year NULLS LAST""")
-
-
 # ---------------------------------------------------------------- Q8
 def core_national_market_share(core: Tables, nation: str = "CHINA", region: str = "ASIA",
                                ptype: str = "STANDARD BURNISHED BRASS", start: str | dt.date = "1995-01-01",
@@ -216,14 +198,6 @@ def core_national_market_share(core: Tables, nation: str = "CHINA", region: str
     return market_share(j.select(F.year("o_orderdate").cast("bigint").alias("o_year"), "supp_nation", "volume"), nation)
 
 
-CORE_NATIONAL_MARKET_SHARE_SQL = with_core(_market_share_sql(
-    "part, supplier, lineitem, orders, customer, nation n1, nation n2, region",
-    "p_partkey = l_partkey AND s_suppkey = l_suppkey AND l_orderkey = o_orderkey AND o_custkey = c_custkey"
-    " AND c_nationkey = n1.n_nationkey AND n1.n_regionkey = r_regionkey AND r_name = 'ASIA'"
-    " AND s_nationkey = n2.n_nationkey AND o_orderdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31'"
-    " AND p_type = 'STANDARD BURNISHED BRASS'"))
-
-
 # ---------------------------------------------------------------- Q9
 def core_product_type_profit(core: Tables, word: str = "thistle") -> DataFrame:
     p = core["part"].where(F.col("p_name").contains(word)).select("p_partkey")
@@ -241,12 +215,6 @@ def core_product_type_profit(core: Tables, word: str = "thistle") -> DataFrame:
         j.select("nation", F.year("o_orderdate").cast("bigint").alias("o_year"), amount.alias("amount")))
 
 
-CORE_PRODUCT_TYPE_PROFIT_SQL = with_core(_profit_sql(
-    "part, supplier, lineitem, partsupp, orders, nation",
-    "s_suppkey = l_suppkey AND ps_suppkey = l_suppkey AND ps_partkey = l_partkey AND p_partkey = l_partkey"
-    " AND o_orderkey = l_orderkey AND s_nationkey = n_nationkey"))
-
-
 # ---------------------------------------------------------------- Q10
 def core_returned_item_reporting(core: Tables, start: str | dt.date = "1993-06-01", k: int = 20) -> DataFrame:
     s = _date(start)
@@ -256,11 +224,6 @@ def core_returned_item_reporting(core: Tables, start: str | dt.date = "1993-06-0
     return returned_item_reporting(lines, core["customer"], core["nation"], s, k)
 
 
-CORE_RETURNED_ITEM_REPORTING_SQL = with_core(_returned_item_sql(
-    "customer, orders, lineitem, nation",
-    "c_custkey = o_custkey AND l_orderkey = o_orderkey AND c_nationkey = n_nationkey"))
-
-
 # ---------------------------------------------------------------- jobs
 def core_pricing_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core_pricing_summary(read_core_view(spark, tables_dir))

@@ -9,8 +9,10 @@
 A history is a folder with three append-only parts:
 
 * ``data/``    the rows of every snapshot, partitioned by ``snapshot_us``
-  (epoch microseconds), so reading one state prunes to one partition;
-* ``stamps/``  one row per snapshot (stamp and row count), appended only
+  (epoch microseconds) and ``take``, so reading one state prunes to one
+  partition; a snapshot written again under its stamp is a new take, and only
+  the latest listed take counts;
+* ``stamps/``  one row per take (stamp, take and row count), appended only
   after the snapshot's rows are committed, so a half-written snapshot is
   never listed; an empty snapshot is listed too;
 * ``expired/`` stamps that expiry removed. Their rows stay on storage but no
@@ -22,6 +24,7 @@ Times are always arguments, so results are repeatable.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,7 @@ from starmart.sources.warehouse import Warehouse
 
 STAMPS_SCHEMA = T.StructType([
     T.StructField("snapshot_us", T.LongType(), False),
+    T.StructField("take", T.LongType(), False),
     T.StructField("rows", T.LongType(), False),
 ])
 EXPIRED_SCHEMA = T.StructType([T.StructField("snapshot_us", T.LongType(), False)])
@@ -69,25 +73,31 @@ class History:
         return self.spark.read.schema(schema).parquet(path)
 
     def live_stamps(self) -> DataFrame:
-        """(snapshot_us, rows) of every listed, unexpired snapshot."""
-        return self._read("stamps", STAMPS_SCHEMA).join(self._read("expired", EXPIRED_SCHEMA), "snapshot_us", "left_anti")
+        """(snapshot_us, take, rows) of every listed, unexpired snapshot."""
+        latest = self._read("stamps", STAMPS_SCHEMA).groupBy("snapshot_us").agg(
+            F.max("take").alias("take"), F.max_by("rows", "take").alias("rows"))
+        return latest.join(self._read("expired", EXPIRED_SCHEMA), "snapshot_us", "left_anti")
+
+    def _data(self, schema: T.StructType) -> DataFrame:
+        places = [T.StructField(c, T.LongType()) for c in ("snapshot_us", "take")]
+        return self._read("data", T.StructType(schema.fields + places))
 
     def snapshot(self, df: DataFrame, now: dt.datetime) -> int:
-        """Append ``df``'s rows under stamp ``now``, then list the stamp.
+        """Append ``df``'s rows under stamp ``now``, then list the stamp. A
+        repeated stamp, as a retry after a failure makes, replaces the earlier state.
         Returns the number of rows recorded."""
-        us = _us(now)
-        obs = Observation(f"snapshot_{us}")
-        (df.withColumn("snapshot_us", F.lit(us)).observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").partitionBy("snapshot_us").parquet(f"{self.path}/data"))
+        us, take = _us(now), time.time_ns()
+        obs = Observation(f"snapshot_{take}")
+        (df.withColumn("snapshot_us", F.lit(us)).withColumn("take", F.lit(take)).observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("append").partitionBy("snapshot_us", "take").parquet(f"{self.path}/data"))
         rows = int(obs.get["rows"])
-        self.spark.createDataFrame([(us, rows)], STAMPS_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(us, take, rows)], STAMPS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/stamps")
         return rows
 
     def rows(self, schema: T.StructType) -> DataFrame:
         """Every live snapshot's rows: snapshot_at plus the table's columns."""
-        data = self._read("data", T.StructType(schema.fields + [T.StructField("snapshot_us", T.LongType())]))
-        live = data.join(self.live_stamps().select("snapshot_us"), "snapshot_us", "left_semi")
+        live = self._data(schema).join(self.live_stamps(), ["snapshot_us", "take"], "left_semi")
         return live.select(_stamp_col().alias("snapshot_at"), *schema.fieldNames())
 
     def as_of(self, schema: T.StructType, now: dt.datetime, offset_s: float = -300, retention_days: float = 3) -> DataFrame:
@@ -97,11 +107,11 @@ class History:
         if target < now - dt.timedelta(days=retention_days):
             raise ValueError(f"{target} is outside the retention of {retention_days} days before {now}")
         stamps = self.live_stamps()
-        pick = stamps.where(F.col("snapshot_us") <= _us(target)).agg(F.max("snapshot_us").alias("us")).first()
-        if pick is None or pick["us"] is None:
+        pick = stamps.where(F.col("snapshot_us") <= _us(target)).orderBy(F.desc("snapshot_us")).first()
+        if pick is None:
             raise ValueError(f"no snapshot at or before {target}")
-        data = self._read("data", T.StructType(schema.fields + [T.StructField("snapshot_us", T.LongType())]))
-        return data.where(F.col("snapshot_us") == int(pick["us"])).select(*schema.fieldNames())
+        wanted = (F.col("snapshot_us") == pick["snapshot_us"]) & (F.col("take") == pick["take"])
+        return self._data(schema).where(wanted).select(*schema.fieldNames())
 
     def expire(self, now: dt.datetime, days: float = 3) -> DataFrame:
         """Expire snapshots older than ``now - days`` except the newest one

@@ -137,20 +137,3 @@ def compare_core_and_mart_answers(core: Tables, mart: Tables | None = None) -> D
 
 def compare_core_and_mart_answers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_core_and_mart_answers(core_view(read_exports(spark, tables_dir)))
-
-
-def _agreement_sql() -> str:
-    names = ["PRICING_SUMMARY", "MINIMUM_COST_SUPPLIER", "SHIPPING_PRIORITY", "ORDER_PRIORITY_CHECKING",
-             "LOCAL_SUPPLIER_VOLUME", "FORECASTING_REVENUE_CHANGE", "VOLUME_SHIPPING", "NATIONAL_MARKET_SHARE",
-             "PRODUCT_TYPE_PROFIT", "RETURNED_ITEM_REPORTING"]
-    parts = []
-    for i, n in enumerate(names, 1):
-        m, c = f"({getattr(mq, f'MART_{n}_SQL')})", f"({getattr(cq, f'CORE_{n}_SQL')})"
-        parts.append(
-            f"SELECT 'q{i}' AS query, (SELECT count(*) FROM {m}) AS mart_rows, (SELECT count(*) FROM {c}) AS core_rows, "
-            f"(NOT EXISTS (SELECT * FROM {m} EXCEPT ALL SELECT * FROM {c}) "
-            f"AND NOT EXISTS (SELECT * FROM {c} EXCEPT ALL SELECT * FROM {m})) AS same")
-    return " UNION ALL ".join(parts)
-
-
-COMPARE_CORE_AND_MART_ANSWERS_SQL = _agreement_sql()

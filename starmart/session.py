@@ -27,15 +27,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "starmart",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "starmart",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+    """A session with the recommended settings. Without ``shuffle_partitions``
+    the cluster's own setting holds."""
     b = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()

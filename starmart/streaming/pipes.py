@@ -10,13 +10,14 @@ restarted query takes only new deliveries.
 
 Per micro-batch (``foreachBatch``):
 
-1. the first delivery of each file name in the batch is taken, and names
-   already handled by earlier batches are skipped (a later delivery under a
-   handled name is ignored even if its lines differ);
+1. the first delivery of each file name is taken; a later delivery under a
+   handled name is ignored even if its lines differ. Lines of a delivery land
+   in order, perhaps in several steps: each record keeps the last line taken,
+   and only later lines of that same delivery are added;
 2. every line is bound and validated as the bulk load does; a file with any
    bad line appends nothing, and the others go on;
 3. the good files' rows and one record per handled file (table_name,
-   file_name, rows, arrived_at, run, batch_id) are written to new folders and
+   file_name, rows, arrived_at, run, batch_id, progress, last_line) are written to new folders and
    published in **one** manifest append. A batch retried after a failure
    finds its records published and does nothing, and an attempt that failed
    half-way left only unpublished folders, so no row loads twice.
@@ -37,10 +38,12 @@ from starmart.plans.load import reload_mart
 from starmart.plans.stage_sql import REFRESH_ROWS_SQL, RELOAD_CORE_ROWS_SQL, pattern_sql
 from starmart.session import fresh_root, path_exists
 from starmart.sources import stage as st
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, new_version
 
 HANDLED_SCHEMA = ("table_name string, file_name string, rows bigint, arrived_at timestamp_ntz, run bigint, "
-                  "batch_id bigint")
+                  "batch_id bigint, progress string, last_line bigint")
+# The last line of a rejected file: no further line of it is taken.
+REJECTED = 1 << 62
 LINES_SCHEMA = "file_name string, line_no bigint, line string, arrived_at timestamp_ntz"
 
 
@@ -81,21 +84,26 @@ class StandingLoad:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = self.handled()
-        if done.where(F.col("batch_id") == batch_id).limit(1).count():
+        # Batch numbers start anew with each checkpoint.
+        if done.where((F.col("batch_id") == batch_id) & (F.col("progress") == self.checkpoint)).limit(1).count():
             return
-        first = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        new = first.join(done.select("file_name"), "file_name", "left_anti")
-        lines = batch.join(new, ["file_name", "arrived_at"], "left_semi").where(F.col("line_no") > 1)
-        rows = lines.select("file_name", "line_no", "arrived_at",
+        known = done.groupBy("file_name").agg(F.min("arrived_at").alias("_known_at"), F.max("last_line").alias("_taken"))
+        first = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).join(known, "file_name", "left").select(
+            "file_name", F.coalesce("_known_at", "arrived_at").alias("arrived_at"), F.coalesce("_taken", F.lit(0)).alias("_taken"))
+        taken = batch.join(first, ["file_name", "arrived_at"]).where(F.col("line_no") > F.col("_taken"))
+        new = taken.groupBy("file_name", "arrived_at").agg(F.max("line_no").alias("last_line"))
+        rows = taken.where(F.col("line_no") > 1).select("file_name", "line_no", "arrived_at",
                             st.split_fields("line", st.STAGE_SEP).alias("fields"))
         typed = bind(rows, self.table, keep=("file_name", "arrived_at"))
         bad_files = typed.where(F.col("_reason").isNotNull()).select("file_name").distinct()
         good = typed.join(bad_files, "file_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         counts = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-        records = new.join(counts, "file_name", "left").select(
+        rejected = bad_files.select("file_name", F.lit(REJECTED).alias("_rejected"))
+        records = new.join(counts, "file_name", "left").join(rejected, "file_name", "left").select(
             F.lit(self.table).alias("table_name"), "file_name",
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "arrived_at",
             F.lit(self.run).cast("bigint").alias("run"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(self.checkpoint).alias("progress"), F.coalesce("_rejected", "last_line").alias("last_line"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if records.count() == 0:
@@ -140,24 +148,26 @@ def drain(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str, run
 def handled_files(wh: Warehouse, tables: Iterable[str] = schemas.CORE_LOAD_ORDER) -> DataFrame:
     """One row per handled file of every load: table_name, file_name, rows,
     arrived_at, run."""
-    parts = [wh.read("pipes", f"handled_{t}") for t in tables if wh.current_paths("pipes", f"handled_{t}")]
-    if not parts:
-        return wh.spark.createDataFrame([], HANDLED_SCHEMA).drop("batch_id")
+    parts = [wh.spark.read.schema(HANDLED_SCHEMA).parquet(*paths) for t in tables if (paths := wh.current_paths("pipes", f"handled_{t}"))]
+    parts = parts or [wh.spark.createDataFrame([], HANDLED_SCHEMA)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("batch_id")
+    return out.groupBy("table_name", "file_name").agg(
+        F.sum("rows").alias("rows"), F.min("arrived_at").alias("arrived_at"), F.min("run").alias("run"))
 
 
 def reset_core(wh: Warehouse) -> None:
-    """Replace every core table with an empty one, together."""
+    """Replace every core table with an empty one and forget which files were
+    handled, together."""
     empty = {("core", t): wh.spark.createDataFrame([], schemas.struct("core", t)) for t in schemas.CORE}
+    empty |= {("pipes", f"handled_{t}"): wh.spark.createDataFrame([], HANDLED_SCHEMA) for t in schemas.CORE}
     wh.replace(empty)
 
 
 def stage_paths(root: str) -> tuple[str, str]:
-    """Landing and checkpoint folders of a warehouse root."""
-    return f"{root}/landing", f"{root}/_pipe_checkpoints/{dt.datetime.now():%Y%m%dT%H%M%S%f}"
+    """Landing and checkpoint folders of a warehouse root, the same on every call."""
+    return f"{root}/landing", f"{root}/_pipe_checkpoints"
 
 
 # ---------------------------------------------------------------- jobs
@@ -206,8 +216,7 @@ def reload_core_via_pipes(spark: SparkSession, wh: Warehouse, lines: DataFrame)
     """Reset core, then refill it by draining all eight loads from the start
     of the stage with fresh progress; rows per core table."""
     reset_core(wh)
-    landing, checkpoint = stage_paths(wh.root)
-    landing = f"{landing}-{checkpoint.rsplit('/', 1)[-1]}"
+    landing, checkpoint = (f"{p}-{new_version()}" for p in stage_paths(wh.root))
     land(lines, landing)
     drain(spark, wh, landing, checkpoint, run=1)
     return _row_counts(wh, "core", schemas.CORE_LOAD_ORDER)

@@ -65,3 +65,13 @@ def test_retention_keeps_the_state_at_the_cutoff(spark, scratch):
     kept = sorted(r["snapshot_at"] for r in h.expire(now=T0, days=3).collect())
     assert kept == [T0 - dt.timedelta(days=5), T0 - dt.timedelta(days=1)]
     assert h.rows(rows.schema).count() == 2
+
+
+def test_a_repeated_stamp_replaces_its_snapshot(spark, scratch):
+    h = History(spark, scratch)
+    h.snapshot(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), T0)
+    h.snapshot(spark.createDataFrame([(1, "a")], SCHEMA), T0)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    assert h.rows(schema).count() == 1
+    assert h.as_of(schema, now=T0, offset_s=0).count() == 1
+    assert [r["rows"] for r in h.kept().collect()] == [1]

@@ -81,3 +81,18 @@ def test_strip_is_idempotent_and_commutes_with_decimal_commas(spark):
     a = F.translate(strip_ws(F.col("v")), ",", ".")
     b = strip_ws(F.translate(F.col("v"), ",", "."))
     assert df.where(~a.eqNullSafe(b)).count() == 0
+
+
+def test_numbers_round_once_and_ends_are_strict(spark):
+    texts = ["900.4999999", "900.5", "-900.5", "-0.4", ".5", "12\n", "7"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(to_typed(F.col("t"), "bigint")).collect()]
+    assert got == [900, 901, -901, 0, 1, None, 7]
+    dates = spark.createDataFrame([("01.01.95\n",), ("01.01.95",)], "t string").select(parse_short_date(F.col("t")))
+    assert [r[0] is None for r in dates.collect()] == [True, False]
+
+
+def test_a_field_of_many_doubled_quotes(spark):
+    line = '"' + '""' * 20_000 + '";x'
+    fields = spark.createDataFrame([(line,)], "t string").select(split_fields("t", ";")).first()[0]
+    assert fields == ['"' * 20_000, "x"]
