@@ -41,7 +41,7 @@ def picked_lines_sql(name_regex: str, area: str = "stage") -> str:
 def convert_sql(text: str, c: schemas.Column) -> str:
     if c.type == "bigint":
         return (f"CASE WHEN regexp_matches({text}, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)$') "
-                f"THEN TRY_CAST((CASE WHEN {text} LIKE '-%' THEN -1 ELSE 1 END) * (TRY_CAST('0' || regexp_extract({text}, '\\d*', 0) AS HUGEINT)"
+                f"THEN TRY_CAST((CASE WHEN {text} LIKE '-%' THEN -1 ELSE 1 END) * (TRY_CAST('0' || regexp_extract({text}, '^[+-]?(\\d*)', 1) AS HUGEINT)"
                 f" + CASE WHEN regexp_matches({text}, '\\.[5-9]') THEN 1 ELSE 0 END) AS BIGINT) END")
     if c.type == "double":
         return (f"CASE WHEN regexp_matches({text}, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') "

@@ -12,6 +12,8 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (sys.path[1], os.environ.get("PYTHONPATH")) if p)
+
 from starmart.session import build_session
 
 
