@@ -141,7 +141,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     key = docs.schema["doc_id"].dataType.simpleString()
     links = texts.groupBy("component", "low", "high").applyInPandas(compare, f"a {key}, b {key}")
     # Classes and links together: a repeated doc_id may belong to several classes.
-    same = table.where("n_shingles > 0").join(classes.select("set_id", F.col("doc_id").alias("b")), "set_id").select(F.col("doc_id").alias("a"), "b")
+    sets = table.where("n_shingles > 0 and doc_id is not null").select("set_id", F.col("doc_id").alias("a"))
+    repeated = stored(sets.groupBy("set_id").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated_sets")
+    same = sets.join(repeated, "set_id").select("a", "b")
     found = connected_components(links.union(same.where("a <> b")))
     component = F.coalesce("component", "doc_id")
     return table.join(found, table["doc_id"] == found["node"], "left").select(

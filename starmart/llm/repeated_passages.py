@@ -54,11 +54,12 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 6)
     repeats. Neighbouring repeats form one span (start, end, n_words, first_doc_id:
     the document that keeps its first unit), and spans under ``min_words``
     words are left alone, since short phrases recur by chance. A digest of any
-    frequency is reduced to one row before it meets the units again.
+    frequency is reduced to one row, and these rows are written before they
+    meet the units again, so that the join can split a very common digest.
     """
     rows = stored(units(docs, unit), "units")
-    first = (rows.groupBy("digest", "n_words").agg(F.min(F.struct("doc_id", "unit_no")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit_no").alias("first_no")))
+    first = stored(rows.groupBy("digest", "n_words").agg(F.min(F.struct("doc_id", "unit_no")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("digest", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit_no").alias("first_no")), "repeated_units")
     repeats = rows.join(first, ["digest", "n_words"]).where("doc_id <> first_doc_id or unit_no <> first_no")
     # Repeats in a row differ from their rank in the document by the same number.
     listed = repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("unit_no", "start", "end", "n_words", "first_doc_id"))).alias("u"))

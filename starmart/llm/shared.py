@@ -67,7 +67,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a star around its smallest node: each node first hands its larger
     neighbours to the smallest node it sees, then its smaller ones. The number
     of passes grows with the logarithm of the longest chain. Each pass writes
-    its edges to the shared folder, and only two sums reach the driver.
+    its edges to the shared folder, and only two sums reach the driver. The
+    smallest neighbours are written too: joined as a table of its own, a node
+    with very many edges can be split over tasks.
     """
     def larger_first(e: DataFrame) -> DataFrame:
         return e.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -79,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seen = state(edges)
     while seen[0]:
         both = edges.union(edges.select("b", "a"))
-        near = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        near = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "nearest")
         large = larger_first(both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").select("b", "m").union(low.select("a", "m")).toDF("a", "b")
@@ -102,7 +104,7 @@ def candidate_blocks(keys: DataFrame, block: int = 4096) -> DataFrame:
     low, high): node belongs to block ``mine`` and takes part in comparing the
     blocks ``low`` and ``high`` of its component.
     """
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hubs = stored(keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "hubs")
     groups = connected_components(keys.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
