@@ -99,13 +99,21 @@ def candidate_blocks(keys: DataFrame, block: int = 4096) -> DataFrame:
 
     Nodes that share a key are candidates. Each gets one edge to the smallest
     node of the key, never to all others, and every connected group is to be
-    compared within itself. A group of over ``block`` nodes is dealt to blocks,
-    and each pair of blocks is compared apart. Returns (node, component, mine,
-    low, high): node belongs to block ``mine`` and takes part in comparing the
-    blocks ``low`` and ``high`` of its component.
+    compared within itself, as ``component_blocks`` deals it out.
     """
     hubs = stored(keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "hubs")
-    groups = connected_components(keys.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return component_blocks(keys.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), block)
+
+
+def component_blocks(edges: DataFrame, block: int = 4096) -> DataFrame:
+    """The connected groups of the edges (a, b), in parts of bounded size.
+
+    A group of over ``block`` nodes is dealt to blocks, and each pair of blocks
+    is compared apart. Returns (node, component, mine, low, high): node belongs
+    to block ``mine`` and takes part in comparing the blocks ``low`` and
+    ``high`` of its component.
+    """
+    groups = connected_components(edges)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(

@@ -134,6 +134,26 @@ def test_similar_lines(docs, texts):
     assert edit_distance(list("kitten"), list("sitting"), 5) == 3
 
 
+def edited(rng: random.Random, line: str, edits: int) -> str:
+    """``line`` with single words replaced, dropped or added at even distances."""
+    words = line.split()
+    for at in sorted((int((e + 0.5) * len(words) / edits) for e in range(edits)), reverse=True):
+        words[at : at + 1] = rng.choice([["swapped"], [], [words[at], "added"]])
+    return " ".join(words)
+
+
+def removed_copies(spark, lines: list[tuple[str, str]]) -> set[int]:
+    """Which second lines are removed when each stands in a document of its own."""
+    rows = [(i + side * len(lines), pair[side], "xx", None, 0) for i, pair in enumerate(lines) for side in (0, 1)]
+    return {r["doc_id"] - len(lines) for r in similar_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+
+def test_short_lines_with_an_edit_are_similar(spark):
+    rng = random.Random(11)
+    lines = [(a, edited(rng, a, 1)) for n in range(8, 16) for a in [sentence(rng, n) for _ in range(5)]]
+    assert removed_copies(spark, lines) == set(range(len(lines)))
+
+
 def test_quality_counts_and_bounds(spark, docs):
     counts = {r["doc_id"]: r for r in measured(docs).collect()}
     assert counts[22]["n_words"] == counts[24]["n_words"] == 0 and counts[25]["word_chars"] == 8
