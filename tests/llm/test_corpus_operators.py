@@ -154,6 +154,13 @@ def test_short_lines_with_an_edit_are_similar(spark):
     assert removed_copies(spark, lines) == set(range(len(lines)))
 
 
+def test_long_lines_with_every_allowed_number_of_edits_are_similar(spark):
+    rng = random.Random(12)
+    lines = [(a, edited(rng, a, k)) for n in (20, 30, 60, 95, 110, 150) for k in range(1, int(0.15 * (n - 1)) + 1)
+             for a in [sentence(rng, n)] if n > 20 or k < 3]
+    assert removed_copies(spark, lines) == set(range(len(lines)))
+
+
 def test_quality_counts_and_bounds(spark, docs):
     counts = {r["doc_id"]: r for r in measured(docs).collect()}
     assert counts[22]["n_words"] == counts[24]["n_words"] == 0 and counts[25]["word_chars"] == 8
