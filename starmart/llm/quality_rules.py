@@ -107,36 +107,50 @@ def chance_of_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.least(F.exp(log_first) * total, F.lit(1.0))).otherwise(1.0)
 
 
+def rule_settings() -> list[dict[str, float]]:
+    """Cutoffs of all rules together, each setting stricter than the one before.
+
+    The rules take turns through the milder half of their grids; then each in
+    order goes on to its end, so that one rule which does not suit a language
+    stops the others late."""
+    turns = [(k, r) for r, grid in GRIDS.items() for k in range(1, len(grid) // 2)]
+    rest = [(k, r) for r, grid in GRIDS.items() for k in range(len(grid) // 2, len(grid))]
+    settings = [{r: grid[0] for r, grid in GRIDS.items()}]
+    for k, r in sorted(turns, key=lambda t: t[0]) + rest:
+        settings.append({**settings[-1], r: GRIDS[r][k]})
+    return settings
+
+
 def certified_cutoffs(labelled: DataFrame, stratum: str = "stratum", max_false_rejection: float = 0.02,
                       error: float = 0.05) -> DataFrame:
-    """One row (stratum, rule, cutoff) for each rule that is worth applying.
+    """One row for each stratum where rules are worth applying: the stratum and
+    a cutoff for each rule of GRIDS.
 
     ``labelled`` has the measures of GRIDS, the stratum and good (boolean).
-    A rule may reject at most its equal share of ``max_false_rejection`` of a
-    stratum's good documents. For each stratum and rule the cutoffs are tested
-    from the mildest on, each by the exact binomial bound on its false
-    rejections, and testing stops at the first that fails; this fixed order
-    and a Bonferroni division over strata and rules keep the chance that any
-    certified cutoff exceeds its limit under ``error``. Among the certified
-    ones the cutoff with the largest surplus of the share of bad documents
-    rejected over that of good ones wins, the mildest on ties. Strata with too
-    few labels get no cutoff.
+    All rules together may reject ``max_false_rejection`` of a stratum's good
+    documents. The settings of ``rule_settings`` are tested in their order by
+    the exact binomial bound on false rejections, and testing stops at the
+    first that fails; this fixed order and a Bonferroni division over strata
+    keep the chance that any certified setting exceeds the limit under
+    ``error``. Among the certified ones the setting with the largest surplus of
+    the share of bad documents rejected over that of good ones wins, the
+    mildest on ties. Strata with too few labels get no cutoff.
     """
-    rules = F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("value"),
-                               F.array(*map(F.lit, grid)).alias("grid")) for r, grid in GRIDS.items()))
-    counts = (labelled.select(stratum, "good", F.explode(rules).alias("r"))
-              .select(stratum, "good", "r.rule", "r.value", F.posexplode("r.grid").alias("step", "cutoff"))
-              .groupBy(stratum, "rule", "step", "cutoff").agg(
-                  F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"),
-                  F.count_if(F.col("good") & (F.col("value") > F.col("cutoff"))).alias("good_out"),
-                  F.count_if(~F.col("good") & (F.col("value") > F.col("cutoff"))).alias("bad_out")))
-    tests = labelled.select(stratum).distinct().count() * len(GRIDS)
-    p = chance_of_at_most(F.col("good_out"), F.col("n_good"), max_false_rejection / len(GRIDS))
-    order = Window.partitionBy(stratum, "rule").orderBy("step")
+    settings = F.array(*(F.struct(*(F.lit(x).alias(r) for r, x in s.items())) for s in rule_settings()))
+    tried = labelled.select(stratum, "good", *GRIDS, F.posexplode(settings).alias("step", "cutoffs"))
+    out = F.lit(False)
+    for r in GRIDS:
+        out = out | (F.col(r) > F.col("cutoffs")[r])
+    counts = tried.select(stratum, "good", "step", "cutoffs", out.alias("out")).groupBy(stratum, "step", "cutoffs").agg(
+        F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"),
+        F.count_if(F.col("good") & F.col("out")).alias("good_out"), F.count_if(~F.col("good") & F.col("out")).alias("bad_out"))
+    tests = labelled.select(stratum).distinct().count()
+    p = chance_of_at_most(F.col("good_out"), F.col("n_good"), max_false_rejection)
+    order = Window.partitionBy(stratum).orderBy("step")
     gain = F.col("bad_out") / F.greatest("n_bad", F.lit(1)) - F.col("good_out") / F.greatest("n_good", F.lit(1))
     return (counts.withColumn("failed", F.max((p > error / max(tests, 1)).cast("int")).over(order))
             .where("failed = 0").withColumn("gain", gain).where("gain > 0")
-            .groupBy(stratum, "rule").agg(F.max_by("cutoff", F.struct("gain", -F.col("step"))).alias("cutoff")))
+            .groupBy(stratum).agg(F.max_by("cutoffs", F.struct("gain", -F.col("step"))).alias("cutoffs")).select(stratum, "cutoffs.*"))
 
 
 def with_verdicts(measures: DataFrame, labels: DataFrame) -> DataFrame:
@@ -158,8 +172,7 @@ def with_verdicts(measures: DataFrame, labels: DataFrame) -> DataFrame:
         (F.col("word_chars") / words).alias("letters_per_word"))
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     cutoffs = certified_cutoffs(df.where("not base_failed").join(good, "doc_id"))
-    limits = cutoffs.groupBy("stratum").pivot("rule", list(GRIDS)).agg(F.first("cutoff")).select(
-        "stratum", *(F.col(r).alias(f"max_{r}") for r in GRIDS))
+    limits = cutoffs.select("stratum", *(F.col(r).alias(f"max_{r}") for r in GRIDS))
     over = [F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False)) for r in GRIDS]
     broken = over[0] | over[1] | over[2] | over[3]
     return df.join(limits, "stratum", "left").select(*measures.columns, "base_failed", (~F.col("base_failed") & ~broken).alias("kept"))

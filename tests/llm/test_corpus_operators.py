@@ -173,6 +173,14 @@ def test_quality_counts_and_bounds(spark, docs):
     assert {r["kept"] for r in with_verdicts(measured(docs), labels).where("not base_failed").collect()} == {True}
 
 
+def test_quality_rules_hold_for_languages_with_few_labels(spark):
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, 30) + (" # $ % |" * 5 if i % 5 == 0 else ""), f"l{i % 4}") for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i, _, _ in rows], "doc_id bigint, quality int")
+    verdicts = with_verdicts(measured(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")), labels)
+    assert {r["doc_id"] for r in verdicts.where("kept").collect()} == {i for i in range(1200) if i % 5}
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = random.Random(5)
     rows = []
