@@ -28,6 +28,10 @@ STARTS = np.array([s for s, _ in SCRIPTS])
 SCRIPT_NAMES = sorted({s for _, s in SCRIPTS})
 SCRIPT_OF_RANGE = np.array([SCRIPT_NAMES.index(s) for _, s in SCRIPTS])
 TABLE_BITS = 17
+# Labelled texts of fewer letters do not show how likely a language's letters are.
+MEASURED_LETTERS = 100
+# The score of a word in a language that does not use its script.
+OTHER_SCRIPT = -1e7
 
 
 @cache
@@ -68,6 +72,7 @@ class LanguageModel:
     table: np.ndarray  # log-probability of each sequence, by language
     allowed: np.ndarray  # script x language: whether the language uses it
     switch: float = 12.0
+    floors: np.ndarray | None = None  # the least log-likelihood a letter of texts in each language
 
     @classmethod
     def fit(cls, texts: list[str], langs: list[str], switch: float = 12.0) -> LanguageModel:
@@ -80,7 +85,17 @@ class LanguageModel:
             scripts[k] += np.bincount(words.scripts, words.sizes, len(SCRIPT_NAMES))
         total = counts.sum(1, keepdims=True)
         table = np.log((counts + 0.1) / (total + 0.1 * (1 << TABLE_BITS)))
-        return cls(names, np.ascontiguousarray(table.T, np.float32), (scripts >= 0.01 * scripts.sum(1, keepdims=True)).T & (scripts.T > 0), switch)
+        # Each text is measured by what the others of its language teach.
+        likely: list[list[float]] = [[] for _ in names]
+        for text, lang in zip(texts, langs, strict=True):
+            found, k = split_words([text.replace("\0", " ")]).features, names.index(lang)
+            if len(found) >= MEASURED_LETTERS:
+                rows, own = np.unique(found, return_counts=True)
+                rest = np.log((counts[k, rows] - own + 0.1) / (total[k] - len(found) + 0.1 * (1 << TABLE_BITS)))
+                likely[k].append(float((rest * own).sum() / len(found)))
+        # Two below all but the oddest hundredth, as some labels are wrong.
+        floors = np.array([np.percentile(x, 1) - 2 if x else -np.inf for x in likely])
+        return cls(names, np.ascontiguousarray(table.T, np.float32), (scripts >= 0.01 * scripts.sum(1, keepdims=True)).T & (scripts.T > 0), switch, floors)
 
     def word_scores(self, words: Words) -> np.ndarray:
         """Log-likelihood of each word by language; languages that do not use
@@ -90,7 +105,7 @@ class LanguageModel:
         scores = np.add.reduceat(self.table[words.features], words.starts, axis=0)
         allowed = self.allowed[words.scripts]
         unknown = ~allowed.any(1)
-        scores[~allowed] = -1e4
+        scores[~allowed] = OTHER_SCRIPT
         scores[unknown] = 0
         return scores
 
@@ -121,15 +136,25 @@ class LanguageModel:
             out[k] = labels[a : a + n]
         return out
 
-    def label(self, texts: list[str | None], chars: int = 250_000) -> list[tuple[str, float, list[tuple[str, int]]]]:
-        """For each text its main language, a confidence from 0 to 1, and its
-        spans as (language, letters).
+    def fits(self, main: int, scores: np.ndarray, sizes: np.ndarray) -> bool:
+        """Whether a text is in a known language, from its words' scores: half
+        its letters or more are in scripts of their languages, and those are
+        about as likely as in labelled texts. Short texts vary more."""
+        known = (scores < 0) & (scores != OTHER_SCRIPT)
+        n = sizes[known].sum()
+        if 2 * n < sizes.sum():
+            return False
+        return self.floors is None or scores[known].sum() / n >= self.floors[main] - 10 / np.sqrt(n)
+
+    def label(self, texts: list[str | None], chars: int = 250_000) -> list[tuple[str, float, list[tuple[str, int]], bool]]:
+        """For each text its main language, a confidence from 0 to 1, its spans
+        as (language, letters), and whether it fits a known language.
 
         The main language covers most letters. The confidence is that share
         times the probability that the language beats the others over its own
         spans. A text without letters is undetermined.
         """
-        found: list = [(UNDETERMINED, 0.0, [])] * len(texts)
+        found: list = [(UNDETERMINED, 0.0, [], False)] * len(texts)
         mixed: list[tuple[int, np.ndarray, np.ndarray]] = []
 
         def conclude(i: int, path: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> None:
@@ -140,7 +165,8 @@ class LanguageModel:
             total = own[path == main].sum(0, dtype=np.float64)
             sure = 1 / np.exp(np.minimum(total - total[main], 50)).sum()
             found[i] = (self.languages[main], float(by[main] / by.sum() * sure),
-                        [(self.languages[p], int(n)) for p, n in zip(path[cuts], letters_in, strict=True)])
+                        [(self.languages[p], int(n)) for p, n in zip(path[cuts], letters_in, strict=True)],
+                        bool(self.fits(main, own[np.arange(len(path)), path], sizes)))
 
         def score(some: list[int]) -> None:
             words = split_words([texts[i].replace("\0", " ") for i in some])
@@ -197,11 +223,12 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, text_chars: int
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred, lang_score and lang_spans (language and letters
-    of each span in order). Null texts, texts without letters, and every text
-    where the model knows no language, are "und" with score 0. Columns of
+    """``docs`` with lang_pred, lang_score, lang_spans (language and letters
+    of each span in order) and lang_fits (whether the text is in a language
+    that the model knows, rather than only nearest to it). Null texts, texts without letters, and every text
+    where the model knows no language, are "und" with score 0 and do not fit. Columns of
     those names in ``docs`` are replaced."""
-    new = ["lang_pred", "lang_score", "lang_spans"]
+    new = ["lang_pred", "lang_score", "lang_spans", "lang_fits"]
     docs = docs.drop(*new)
     names = [*docs.columns, *new]
     span = pa.struct([("lang", pa.string()), ("letters", pa.int64())])
@@ -209,15 +236,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
             texts = batch.column("text").to_pylist()
-            found = model.label(texts) if model.languages else [(UNDETERMINED, 0.0, [])] * len(texts)
-            lang, score, spans = zip(*found) if found else ((), (), ())
+            found = model.label(texts) if model.languages else [(UNDETERMINED, 0.0, [], False)] * len(texts)
+            lang, score, spans, fits = zip(*found) if found else ((), (), (), ())
             spans = [[{"lang": a, "letters": n} for a, n in s] for s in spans]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span))],
+                [*batch.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span)), pa.array(fits, pa.bool_())],
                 names)
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(label, f"{types}, lang_pred string, lang_score double, lang_spans array<struct<lang:string,letters:bigint>>")
+    return docs.mapInArrow(label, f"{types}, lang_pred string, lang_score double, lang_spans array<struct<lang:string,letters:bigint>>, lang_fits boolean")
 
 
 def held_out(folds: int, fold: int) -> Column:

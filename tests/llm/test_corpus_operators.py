@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from starmart.llm.benchmark_overlap import find_overlap
 from starmart.llm.languages import fit_languages, identify
 from starmart.llm.near_duplicates import near_duplicates
@@ -202,6 +203,16 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(0 <= r["toxicity"] < 0.5 for r in score_toxicity(odd, toxicity).collect())
 
 
+def test_documents_in_unknown_languages_are_dropped(spark):
+    rng = random.Random(14)
+    english = "the and with from that have this people water house about between never under small great".split()
+    rows = [(i, " ".join(rng.choice(english) for _ in range(60)), "en", None, 0) for i in range(50)]
+    rows += [(50, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", None, None, 0),
+             (51, "Все люди рождаются свободными и равными в своем достоинстве и правах.", None, None, 0), (52, "12 !", None, None, 0)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(50))
+
+
 def test_empty_table(spark, docs, tokenizer):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == similar_lines(none).count() == cut_repeated_bytes(none).count() == 0
