@@ -162,6 +162,12 @@ def test_long_lines_with_every_allowed_number_of_edits_are_similar(spark):
     assert removed_copies(spark, lines) == set(range(len(lines)))
 
 
+def test_exact_copies_of_lines_with_few_words_are_removed(spark):
+    lines = ["All rights reserved.", "人人生而自由,在尊严和权利上一律平等。", "Released in May 2019", "Yes."]
+    others = [*lines[:2], "Released in May 2020", "Yes."]
+    assert removed_copies(spark, list(zip(lines, others, strict=True))) == {0, 1}
+
+
 def test_quality_counts_and_bounds(spark, docs):
     counts = {r["doc_id"]: r for r in measured(docs).collect()}
     assert counts[22]["n_words"] == counts[24]["n_words"] == 0 and counts[25]["word_chars"] == 8
