@@ -5,18 +5,20 @@ An automaton reads a language and then up to five words. The weight on a path
 is the number of places in the text where it can be read, so every phrase's
 count lies on the way to the longer ones. An automaton is written as its sorted
 paths: each names how many labels it shares with the path before it, the new
-labels, and its weight.
+labels, and its weight. Languages stand in hex, as their names may hold anything.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ WORDS = 5
 # Marks that end a piece of text become line feeds; tabs become spaces.
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 TOKEN = re.compile(rb"\n|[^\n ]+")
-AUTOMATON = "words array<binary>, shared binary, labels binary, weights binary"
-PATHS_PER_AUTOMATON = 1 << 22
+AUTOMATON = ("words", "shared", "labels", "weights")
+PATHS_PER_AUTOMATON = 1 << 21
 
 
 def sorted_paths(paths: np.ndarray, weights: np.ndarray, labels: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,20 +52,26 @@ def sorted_paths(paths: np.ndarray, weights: np.ndarray, labels: int) -> tuple[n
     return paths[order[starts]], np.add.reduceat(weights[order], starts) if len(starts) else weights
 
 
-def written(words: list[bytes], paths: np.ndarray, weights: np.ndarray) -> list:
-    """The columns of an automaton with these sorted paths."""
+def written(words: list[bytes], paths: np.ndarray, weights: np.ndarray) -> list[bytes]:
+    """The compressed columns of an automaton with these sorted paths."""
     same = np.zeros(paths.shape, bool)
     same[1:] = paths[1:] == paths[:-1]
     shared = np.cumprod(same, axis=1).sum(1).astype(np.uint8)
     used, labels = np.unique(paths[np.arange(paths.shape[1]) >= shared[:, None]], return_inverse=True)
-    return [[words[i] for i in used], shared.tobytes(), labels.astype(np.uint32).tobytes(), weights.astype(np.int64).tobytes()]
+    columns = b"\n".join(words[i] for i in used), shared, labels.astype(np.uint32), weights.astype(np.int64)
+    return [zstandard.compress(c) for c in columns]
 
 
-def read(number: dict[bytes, int], words: list[bytes], shared: bytes, labels: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+def words_of(automaton: bytes) -> list[bytes]:
+    return zstandard.decompress(automaton).split(b"\n")
+
+
+def read(number: dict[bytes, int], words: bytes, *arrays: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Sorted paths and weights of an automaton, with words numbered by ``number``."""
+    shared, labels, weights = map(zstandard.decompress, arrays)
     begins = np.arange(WORDS + 1) >= np.frombuffer(shared, np.uint8)[:, None]
-    paths = np.zeros(begins.shape, np.int64)
-    paths[begins] = np.array([number[w] for w in words], np.int64)[np.frombuffer(labels, np.uint32)]
+    paths = np.zeros(begins.shape, np.int32)
+    paths[begins] = np.array([number[w] for w in words_of(words)], np.int32)[np.frombuffer(labels, np.uint32)]
     rows = np.arange(len(paths))
     for column in range(WORDS + 1):
         paths[:, column] = paths[np.maximum.accumulate(np.where(begins[:, column], rows, 0)), column]
@@ -75,19 +83,27 @@ def text_paths(batches: Iterator[pa.RecordBatch], limit: int = PATHS_PER_AUTOMAT
 
     Every word starts a path: its language, the word, and up to four more of
     its piece, filled up with the empty label, which is number 0."""
-    number, texts, langs, size = {b"\n": 0}, [], [], 0
+    def empty() -> tuple[defaultdict, list, list, int]:
+        number = defaultdict()
+        number.default_factory = number.__len__  # the next free number
+        number[b"\n"] = 0
+        return number, [], [], 0
+
+    number, texts, langs, size = empty()
 
     def built() -> tuple[list[bytes], np.ndarray, np.ndarray]:
         words = [b"", *list(number)[1:]]
         order = sorted(range(len(words)), key=words.__getitem__)
-        rank = np.empty(len(words), np.int64)
+        rank = np.empty(len(words), np.int32)
         rank[order] = np.arange(len(words))
-        labels = np.concatenate([rank[np.concatenate(texts)], np.zeros(WORDS, np.int64)])
+        labels = np.concatenate([rank[np.concatenate(texts)], np.zeros(WORDS, np.int32)])
         at = np.flatnonzero(labels)
-        columns = [np.repeat(rank[langs], [len(t) for t in texts])[at], labels[at]]
+        paths = np.empty((len(at), WORDS + 1), np.int32)
+        paths[:, 0] = np.repeat(rank[langs], [len(t) for t in texts])[at]
+        paths[:, 1] = labels[at]
         for k in range(1, WORDS):
-            columns.append(labels[at + k] * (columns[-1] != 0))
-        paths, weights = sorted_paths(np.stack(columns, axis=1), np.ones(len(at), np.int64), len(words))
+            paths[:, k + 1] = labels[at + k] * (paths[:, k] != 0)
+        paths, weights = sorted_paths(paths, np.ones(len(at), np.int64), len(words))
         return [words[i] for i in order], paths, weights
 
     for batch in batches:
@@ -95,17 +111,13 @@ def text_paths(batches: Iterator[pa.RecordBatch], limit: int = PATHS_PER_AUTOMAT
             if not text:
                 continue
             tokens = TOKEN.findall(text.lower().translate(MARKS))
-            for token in set(tokens) - number.keys():
-                number[token] = len(number)
-            lang = b"=" + ("und" if lang is None else lang).encode()
-            langs.append(number.setdefault(lang, len(number)))
-            texts.append(np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens)))
-            texts.append(np.zeros(1, np.int64))
-            langs.append(langs[-1])
+            tokens.append(b"\n")
+            texts.append(np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens)))
+            langs.append(number[b"=" + ("und" if lang is None else lang).encode().hex().encode()])
             size += len(tokens)
             if size >= limit:
                 yield built()
-                number, texts, langs, size = {b"\n": 0}, [], [], 0
+                number, texts, langs, size = empty()
     if texts:
         yield built()
 
@@ -165,17 +177,13 @@ def phrase_counts(docs: DataFrame, at_least: int, range_bytes: int = 16 << 20) -
             cuts = [0, *(first_at_or_after(words, paths, b) for b in bounds), len(paths)]
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
-                    automaton = written(words, paths[a:b], weights[a:b])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([i], pa.int32()), pa.array([automaton[0]], pa.list_(pa.binary())), *(pa.array([x], pa.binary()) for x in automaton[1:])],
-                        ["range", "words", "shared", "labels", "weights"])
+                    columns = [pa.array([c], pa.binary()) for c in written(words, paths[a:b], weights[a:b])]
+                    yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *columns], ["range", *AUTOMATON])
 
     def unite(automata: pd.DataFrame) -> pd.DataFrame:
-        words = sorted(set().union(*automata["words"]))
-        if words[0] != b"":
-            words.insert(0, b"")
+        words = sorted({b""}.union(*map(words_of, automata["words"])))
         number = {w: i for i, w in enumerate(words)}
-        parts = [read(number, *a) for a in automata[["words", "shared", "labels", "weights"]].itertuples(index=False)]
+        parts = [read(number, *a) for a in automata[[*AUTOMATON]].itertuples(index=False)]
         paths, weights = sorted_paths(np.concatenate([p for p, _ in parts]), np.concatenate([w for _, w in parts]), len(words))
         found, new = [], np.zeros(len(paths), bool)
         new[0] = True
@@ -187,10 +195,10 @@ def phrase_counts(docs: DataFrame, at_least: int, range_bytes: int = 16 << 20) -
             kept[[0, -1]] = True  # the next range may have more
             kept &= paths[starts, depth] != 0
             for path, count in zip(paths[starts[kept], : depth + 1].tolist(), n[kept].tolist()):
-                found.append((words[path[0]][1:].decode(), b" ".join(words[i] for i in path[1:]).decode(), depth, count))
+                found.append((bytes.fromhex(words[path[0]][1:].decode()).decode(), b" ".join(words[i] for i in path[1:]).decode(), depth, count))
         return pd.DataFrame(found, columns=["lang", "phrase", "words", "n"])
 
-    automata = docs.select("text", "lang").mapInArrow(build, f"range int, {AUTOMATON}")
+    automata = docs.select("text", "lang").mapInArrow(build, "range int, " + ", ".join(f"{c} binary" for c in AUTOMATON))
     counts = automata.groupBy("range").applyInPandas(unite, "lang string, phrase string, words int, n bigint")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= at_least) | (F.col("words") == 0))
 
