@@ -2,7 +2,8 @@
 
 * ``copy_into``     appends the staged files of one table, all lines or none.
 * ``load_table``    replaces one core table from the stage.
-* ``reload_core``   replaces all eight core tables together.
+* ``reload_core``   replaces all eight core tables together, in one pass over the stage.
+* ``load_folder``   the same, from a folder of delivered files.
 * ``reload_mart``   rebuilds the four mart tables from core, together.
 * ``refresh``       reload_core, then (only if it succeeded) reload_mart.
 
@@ -13,32 +14,33 @@ tables. A staged file name is loaded from its latest delivery only.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.text import split_fields
 from starmart.operators.conform import bind, checked
 from starmart.operators.mart import BUILDERS
 from starmart.plans.stage_sql import REFRESH_ROWS_SQL, RELOAD_CORE_ROWS_SQL, load_sql
 from starmart.plans.view_sql import with_mart
-from starmart.session import fresh_root
-from starmart.sources.stage import read_stage_lines, stage_rows
+from starmart.session import file_system, fresh_root
+from starmart.sources.files import read_delivered_files
+from starmart.sources.stage import STAGE_SEP, core_table_of, in_area, latest_lines, read_stage_lines, stage_rows
 from starmart.sources.tables import read_core_view
-from starmart.sources.warehouse import Warehouse, Written
+from starmart.sources.warehouse import Warehouse, Written, new_version
 
 
-def typed_stage_table(lines: DataFrame, table: str, pattern: str | None = None, pivot: int = 70) -> DataFrame:
-    """Staged lines of one core table, bound by position and converted, with
-    ``_reason`` (the first rule a line breaks) and its file and line."""
-    rows = stage_rows(lines, pattern or schemas.LOAD_PATTERNS[table])
-    return bind(rows, table, keep=("file_name", "line_no"), pivot=pivot)
+def checked_stage_table(lines: DataFrame, table: str, pattern: str | None = None, pivot: int = 70) -> DataFrame:
+    """The typed rows of a table's staged files, failing the job on the first bad line."""
+    return checked_rows(stage_rows(lines, pattern or schemas.LOAD_PATTERNS[table]), table, pivot)
 
 
-def checked_stage_table(lines: DataFrame, table: str, pattern: str | None = None, pivot: int = 70) -> DataFrame:
-    """The typed rows, failing the job on the first bad line."""
-    typed = typed_stage_table(lines, table, pattern, pivot)
+def checked_rows(rows: DataFrame, table: str, pivot: int = 70) -> DataFrame:
+    """Typed rows from (file_name, line_no, fields), failing on the first bad line."""
+    typed = bind(rows, table, keep=("file_name", "line_no"), pivot=pivot)
     where = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
     return checked(typed, "core", table, reason=F.col("_reason"), what=where)
 
@@ -54,9 +56,48 @@ def load_table(wh: Warehouse, lines: DataFrame, table: str, pattern: str | None
     return wh.replace({("core", table): checked_stage_table(lines, table, pattern)})[0]
 
 
+@contextmanager
+def dealt_lines(wh: Warehouse, lines: DataFrame) -> Iterator[DataFrame]:
+    """The latest delivery of every file that a load asks for, dealt to the
+    core tables in one pass: (file_name, line_no, line, arrived_at, table).
+    The rows are partitioned by table, for as long as the context lasts."""
+    path = f"{wh.root}/dealt/{new_version()}"
+    asked = lines.withColumn("table", core_table_of()).where("table is not null")
+    latest_lines(asked).select("file_name", "line_no", "line", "arrived_at", "table").write.partitionBy("table").parquet(path)
+    try:
+        yield wh.spark.read.schema("file_name string, line_no bigint, line string, arrived_at timestamp_ntz, table string").parquet(path)
+    finally:
+        fs, as_path = file_system(wh.spark, path)
+        fs.delete(as_path(path), True)
+
+
+def dealt_tables(dealt: DataFrame) -> dict[tuple[str, str], DataFrame]:
+    """The eight core tables from dealt lines, failing on the first bad line."""
+    def table(name: str) -> DataFrame:
+        data = dealt.where((F.col("table") == name) & (F.col("line_no") > 1))
+        return checked_rows(data.select("file_name", "line_no", split_fields("line", STAGE_SEP).alias("fields")), name)
+
+    return {("core", t): table(t) for t in schemas.CORE_LOAD_ORDER}
+
+
 def reload_core(wh: Warehouse, lines: DataFrame) -> list[Written]:
     """Replace all eight core tables from the stage; all or none."""
-    return wh.replace({("core", t): checked_stage_table(lines, t) for t in schemas.CORE_LOAD_ORDER})
+    with dealt_lines(wh, lines.where(in_area("stage"))) as dealt:
+        return wh.replace(dealt_tables(dealt))
+
+
+def load_folder(wh: Warehouse, folder: str) -> DataFrame:
+    """Replace all eight core tables from a folder of delivered CSV files, at
+    any depth; all or none. Files that match no load pattern are ignored.
+
+    Returns one row per loaded file: table_name, file_name, rows (without the
+    header) and arrived_at, its modification time. The warehouse keeps this
+    list as ``loads.files``, published together with the tables."""
+    with dealt_lines(wh, read_delivered_files(wh.spark, folder)) as dealt:
+        files = dealt.groupBy(F.col("table").alias("table_name"), "file_name").agg(
+            F.count_if(F.col("line_no") > 1).alias("rows"), F.max("arrived_at").alias("arrived_at"))
+        wh.replace({**dealt_tables(dealt), ("loads", "files"): files})
+    return wh.read("loads", "files")
 
 
 def build_mart_tables(core: Mapping[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:

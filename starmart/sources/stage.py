@@ -8,9 +8,9 @@ latest delivery of each name. Raw exports (``.dsv`` under ``raw/``) are pipe
 delimited with decimal commas; staged files (``.csv`` under ``stage/``) are
 semicolon delimited with decimal points.
 
-Selecting the latest delivery aggregates the lines to one row per delivery
-(a map-side partial aggregate, so the shuffle carries only a few rows per
-file), then joins that small table back; lines themselves never shuffle.
+Which delivery of a file is its latest is worked out first, from the names and
+times alone. That list is small, so it goes to the lines, and the lines
+themselves never shuffle.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.functions.text import split_fields
 from starmart.sources.tables import export_path
 
 STAGE_SEP = ";"
 RAW_SEP = "|"
+STRETCH = 1 << 20  # lines of a file that are joined together
 
 
 def read_stage_lines(spark: SparkSession, tables_dir: str, table: str = "h_stage_files") -> DataFrame:
@@ -65,12 +67,28 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return latest.select("file_name", F.col("d.arrived_at").alias("arrived_at"), F.col("d.lines").alias("lines"))
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """Only the lines of each file name's latest delivery."""
-    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("_latest")).withColumnRenamed(
-        "file_name", "_name")
-    cond = (lines["file_name"] == latest["_name"]) & lines["arrived_at"].eqNullSafe(latest["_latest"])
-    return lines.join(latest, cond, "left_semi")
+def latest_lines(lines: DataFrame, listed: int = 100_000) -> DataFrame:
+    """Only the lines of each file name's latest delivery.
+
+    The deliveries are listed in a job of their own. Up to ``listed`` files the
+    list is broadcast. A longer one is joined by file and stretch of lines, so
+    that no large file ends up in one task."""
+    latest = lines.groupBy(F.col("file_name").alias("_name")).agg(F.max("arrived_at").alias("_at"), F.max("line_no").alias("_lines"))
+    same = (F.col("file_name") == F.col("_name")) & F.col("arrived_at").eqNullSafe(F.col("_at"))
+    found = latest.drop("_lines").limit(listed + 1).collect()
+    if len(found) <= listed:
+        few = lines.sparkSession.createDataFrame(found, latest.drop("_lines").schema)
+        return lines.join(F.broadcast(few), same, "left_semi")
+    stretches = latest.withColumn("_at_line", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_lines") / STRETCH))))
+    return lines.join(stretches, same & (F.floor(F.col("line_no") / STRETCH) == F.col("_at_line")), "left_semi")
+
+
+def core_table_of(file_name: str = "file_name") -> Column:
+    """The core table whose load pattern a file name matches, or NULL."""
+    tag = F.lit(None).cast("string")
+    for table, pattern in schemas.LOAD_PATTERNS.items():
+        tag = F.when(base_name(file_name).rlike(pattern_regex(pattern)), F.lit(table)).otherwise(tag)
+    return tag
 
 
 def select_stage_files(lines: DataFrame, pattern: str = "h_lineitem_[0-9].csv") -> DataFrame:
@@ -109,7 +127,7 @@ def raw_rows(lines: DataFrame, stem: str | None = None, well_formed: bool = Fals
     the headers, so the line is tokenised once rather than again inside a
     pushed-down filter."""
     name_rx = (r"^" + re.escape(stem) + r"\.dsv$") if stem else r"\.dsv$"
-    picked = latest_lines(lines.where(F.col("file_name").endswith(".dsv") & base_name().rlike(name_rx)))
+    picked = latest_lines(lines.where(in_area("raw") & F.col("file_name").endswith(".dsv") & base_name().rlike(name_rx)))
     data = picked.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "arrived_at",
         F.regexp_extract(base_name(), r"^(.*)\.dsv$", 1).alias("stem"),
@@ -136,7 +154,7 @@ def raw_headers(lines: DataFrame, stem: str | None = None) -> DataFrame:
     """Header fields of each raw export (latest delivery): (file_name, stem,
     header)."""
     name_rx = (r"^" + re.escape(stem) + r"\.dsv$") if stem else r"\.dsv$"
-    heads = lines.where((F.col("line_no") == 1) & F.col("file_name").endswith(".dsv") & base_name().rlike(name_rx))
+    heads = lines.where((F.col("line_no") == 1) & in_area("raw") & F.col("file_name").endswith(".dsv") & base_name().rlike(name_rx))
     latest = heads.groupBy("file_name").agg(F.max_by("line", "arrived_at").alias("line"))
     return latest.select("file_name", F.regexp_extract(base_name(), r"^(.*)\.dsv$", 1).alias("stem"),
                          split_fields("line", RAW_SEP).alias("header"))

@@ -19,7 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,22 +66,32 @@ class Warehouse:
             return None
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_path}/*")
 
+    def _current(self) -> DataFrame | None:
+        """Manifest rows of the versions that make up every table now: its
+        latest replacing version and those appended after it."""
+        m = self._manifest()
+        if m is None:
+            return None
+        placed = m.withColumn("at", F.struct("published_at", "version"))
+        replaced = F.max(F.when(F.col("mode") == "replace", F.col("at"))).over(Window.partitionBy("layer", "table_name"))
+        return placed.withColumn("since", replaced).where("since is null or at >= since")
+
     def current_paths(self, layer: str, table: str) -> list[str]:
         """Folders holding a table's current rows: its latest replacing
         version and every version appended after it (oldest first)."""
-        m = self._manifest()
-        if m is None:
+        current = self._current()
+        if current is None:
             return []
-        rows = (
-            m.where((F.col("layer") == layer) & (F.col("table_name") == table))
-            .select("path", "mode", "published_at", "version")
-            .orderBy("published_at", "version")
-            .collect()
-        )
-        paths: list[str] = []
-        for r in rows:
-            paths = [r["path"]] if r["mode"] == "replace" else paths + [r["path"]]
-        return paths
+        of_table = current.where((F.col("layer") == layer) & (F.col("table_name") == table))
+        return [r["path"] for r in of_table.select("path", "at").orderBy("at").collect()]
+
+    def current_rows(self) -> dict[tuple[str, str], int]:
+        """Row count of every published table, as written, without reading any."""
+        current = self._current()
+        if current is None:
+            return {}
+        sizes = current.groupBy("layer", "table_name").agg(F.sum("rows").alias("rows"))
+        return {(r["layer"], r["table_name"]): r["rows"] for r in sizes.collect()}
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Current contents of a table; an unpublished table reads as empty."""

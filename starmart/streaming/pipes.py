@@ -1,35 +1,37 @@
-"""Standing loads ("pipes"): Structured Streaming queries that append each
-newly delivered staged file to its core table exactly once.
+"""Standing loads ("pipes") that append each newly delivered staged file to its
+core table exactly once.
 
-Deliveries land in a landing folder as Parquet files of stage lines
-(file_name, line_no, line, arrived_at), one sub-folder per core table chosen
-by the table's load pattern (raw ``.dsv`` files and unmatched names are not
-landed). Each table has one streaming query over its sub-folder with its own
-checkpoint; the checkpoint remembers which landing files were read, so a
-restarted query takes only new deliveries.
+Deliveries land in a folder as Parquet files of stage lines (file_name,
+line_no, line, arrived_at), one sub-folder per core table chosen by the
+table's load pattern; raw exports and unmatched names are not landed. One
+Structured Streaming query serves the loads of all tables. Its checkpoint
+remembers which landed files were read, so a restart takes only new ones.
 
 Per micro-batch (``foreachBatch``):
 
-1. the first delivery of each file name is taken; a later delivery under a
-   handled name is ignored even if its lines differ. Lines of a delivery land
-   in order, perhaps in several steps: each record keeps the last line taken,
-   and only later lines of that same delivery are added;
-2. every line is bound and validated as the bulk load does; a file with any
-   bad line appends nothing, and the others go on;
-3. the good files' rows and one record per handled file (table_name,
-   file_name, rows, arrived_at, run, batch_id, progress, last_line) are written to new folders and
-   published in **one** manifest append. A batch retried after a failure
-   finds its records published and does nothing, and an attempt that failed
-   half-way left only unpublished folders, so no row loads twice.
+1. The files in the batch are listed and compared with those handled before:
+   the first delivery of each name is taken, and a later one is ignored even if
+   its lines differ. Lines of a delivery land in order, perhaps in several
+   steps; each record keeps the last line taken, and only later lines of that
+   same delivery are added.
+2. Every line is bound and validated as the bulk load does. A file with any
+   bad line appends nothing, and the others go on.
+3. The good files' rows and one record per handled file are written to new
+   folders and published in **one** manifest append. A batch retried after a
+   failure finds its records published and does nothing, and an attempt that
+   failed half-way left only unpublished folders, so no row loads twice.
+
+Only the list of files passes through the driver, as it does in the streaming
+source itself. Lines are neither shuffled nor kept between the two steps.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -38,122 +40,97 @@ from starmart.plans.load import reload_mart
 from starmart.plans.stage_sql import REFRESH_ROWS_SQL, RELOAD_CORE_ROWS_SQL, pattern_sql
 from starmart.session import fresh_root, path_exists
 from starmart.sources import stage as st
-from starmart.sources.warehouse import Warehouse, new_version
+from starmart.sources.warehouse import Warehouse, Written, new_version
 
 HANDLED_SCHEMA = ("table_name string, file_name string, rows bigint, arrived_at timestamp_ntz, run bigint, "
                   "batch_id bigint, progress string, last_line bigint")
 # The last line of a rejected file: no further line of it is taken.
 REJECTED = 1 << 62
-LINES_SCHEMA = "file_name string, line_no bigint, line string, arrived_at timestamp_ntz"
+LINES_SCHEMA = "file_name string, line_no bigint, line string, arrived_at timestamp_ntz, table string"
 
 
 def land(lines: DataFrame, landing: str) -> None:
     """Deliver stage lines into the landing folder, one sub-folder per core
     table by load pattern (one write for all tables); raw exports and
     unmatched names stay out."""
-    base = st.base_name()
-    tag = None
-    for table, pattern in schemas.LOAD_PATTERNS.items():
-        cond = base.rlike(st.pattern_regex(pattern))
-        tag = F.when(cond, F.lit(table)) if tag is None else tag.when(cond, F.lit(table))
-    picked = lines.where(st.in_area("stage")).withColumn("table", tag).where(F.col("table").isNotNull())
+    picked = lines.where(st.in_area("stage")).withColumn("table", st.core_table_of()).where("table is not null")
     (picked.select("file_name", "line_no", "line", "arrived_at", "table")
      .write.mode("append").partitionBy("table").parquet(landing))
 
 
-class StandingLoad:
-    """The standing load of one core table."""
-
-    def __init__(self, spark: SparkSession, wh: Warehouse, table: str, landing: str, checkpoint: str):
-        self.spark = spark
-        self.wh = wh
-        self.table = table
-        self.landing = f"{landing.rstrip('/')}/table={table}"
-        self.checkpoint = f"{checkpoint.rstrip('/')}/{table}"
-        self.run = 1
-
-    @property
-    def handled_table(self) -> str:
-        return f"handled_{self.table}"
-
-    def handled(self) -> DataFrame:
-        paths = self.wh.current_paths("pipes", self.handled_table)
-        if not paths:
-            return self.spark.createDataFrame([], HANDLED_SCHEMA)
-        return self.spark.read.schema(HANDLED_SCHEMA).parquet(*paths)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.handled()
-        # Batch numbers start anew with each checkpoint.
-        if done.where((F.col("batch_id") == batch_id) & (F.col("progress") == self.checkpoint)).limit(1).count():
-            return
-        known = done.groupBy("file_name").agg(F.min("arrived_at").alias("_known_at"), F.max("last_line").alias("_taken"))
-        first = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).join(known, "file_name", "left").select(
-            "file_name", F.coalesce("_known_at", "arrived_at").alias("arrived_at"), F.coalesce("_taken", F.lit(0)).alias("_taken"))
-        taken = batch.join(first, ["file_name", "arrived_at"]).where(F.col("line_no") > F.col("_taken"))
-        new = taken.groupBy("file_name", "arrived_at").agg(F.max("line_no").alias("last_line"))
-        rows = taken.where(F.col("line_no") > 1).select("file_name", "line_no", "arrived_at",
-                            st.split_fields("line", st.STAGE_SEP).alias("fields"))
-        typed = bind(rows, self.table, keep=("file_name", "arrived_at"))
-        bad_files = typed.where(F.col("_reason").isNotNull()).select("file_name").distinct()
-        good = typed.join(bad_files, "file_name", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        counts = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-        rejected = bad_files.select("file_name", F.lit(REJECTED).alias("_rejected"))
-        records = new.join(counts, "file_name", "left").join(rejected, "file_name", "left").select(
-            F.lit(self.table).alias("table_name"), "file_name",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "arrived_at",
-            F.lit(self.run).cast("bigint").alias("run"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.lit(self.checkpoint).alias("progress"), F.coalesce("_rejected", "last_line").alias("last_line"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if records.count() == 0:
-                return
-            data = self.wh.write(checked(good, "core", self.table), "core", self.table, mode="append")
-            marks = self.wh.write(records, "pipes", self.handled_table, mode="append")
-            self.wh.publish([data, marks])
-        finally:
-            records.unpersist()
-            good.unpersist()
-
-    def start(self, run: int = 1):
-        """Start the query; it drains what has landed and stops."""
-        self.run = run
-        stream = self.spark.readStream.schema(LINES_SCHEMA).parquet(self.landing)
-        return (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .queryName(f"standing_load_{self.table}_{run}")
-            .start()
-        )
+def handled(wh: Warehouse) -> DataFrame:
+    """The records of all handled files, one for each step that a file came in."""
+    paths = wh.current_paths("pipes", "handled")
+    return wh.spark.read.schema(HANDLED_SCHEMA).parquet(*paths) if paths else wh.spark.createDataFrame([], HANDLED_SCHEMA)
+
+
+def new_files(batch: DataFrame, done: DataFrame) -> DataFrame:
+    """Of every file name in a batch the delivery that counts, its last line
+    here, and how many lines of it were taken before."""
+    known = done.groupBy("table_name", "file_name").agg(F.min("arrived_at").alias("known_at"), F.max("last_line").alias("taken"))
+    here = batch.groupBy(F.col("table").alias("table_name"), "file_name", "arrived_at").agg(F.max("line_no").alias("last_line"))
+    first = F.coalesce("known_at", F.min("arrived_at").over(Window.partitionBy("table_name", "file_name")))
+    return here.join(known, ["table_name", "file_name"], "left").withColumn("first_at", first).where(
+        "arrived_at = first_at and last_line > coalesce(taken, 0)").select(
+        "table_name", "file_name", "arrived_at", "last_line", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def append_files(wh: Warehouse, batch: DataFrame, table: str, files: list[Row]) -> tuple[Written | None, dict[str, int]]:
+    """Write the good ones of a table's new files as an unpublished version.
+    Returns it with the rows of each good file."""
+    names = wh.spark.createDataFrame([(f["file_name"], f["arrived_at"], f["taken"]) for f in files],
+                                     "file_name string, arrived_at timestamp_ntz, taken bigint")
+    lines = batch.where((F.col("table") == table) & (F.col("line_no") > 1)).join(F.broadcast(names), ["file_name", "arrived_at"])
+    typed = bind(lines.where("line_no > taken").select("file_name", st.split_fields("line", st.STAGE_SEP).alias("fields")),
+                 table, keep=("file_name",))
+    found = typed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.count("_reason").alias("bad")).collect()
+    bad = {r["file_name"] for r in found if r["bad"]}
+    rows = {f["file_name"]: 0 for f in files if f["file_name"] not in bad} | {r["file_name"]: r["rows"] for r in found if not r["bad"]}
+    if not any(rows.values()):
+        return None, rows
+    if bad:
+        typed = typed.join(F.broadcast(wh.spark.createDataFrame([(n,) for n in bad], "file_name string")), "file_name", "left_anti")
+    return wh.write(checked(typed, "core", table), "core", table, mode="append"), rows
+
+
+def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int, progress: str, run: int) -> None:
+    """Append the new files of one micro-batch to their core tables."""
+    done = handled(wh)
+    # Batch numbers start anew with each checkpoint.
+    if not done.where((F.col("batch_id") == batch_id) & (F.col("progress") == progress)).isEmpty():
+        return
+    files: dict[str, list[Row]] = {}
+    for f in new_files(batch, done).collect():
+        files.setdefault(f["table_name"], []).append(f)
+    if not files:
+        return
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        appended = dict(zip(files, pool.map(lambda t: append_files(wh, batch, t, files[t]), files)))
+    records = [(t, f["file_name"], appended[t][1].get(f["file_name"], 0), f["arrived_at"], run, batch_id, progress,
+                f["last_line"] if f["file_name"] in appended[t][1] else REJECTED) for t in files for f in files[t]]
+    marks = wh.write(wh.spark.createDataFrame(records, HANDLED_SCHEMA).coalesce(1), "pipes", "handled", mode="append")
+    wh.publish([*(written for written, _ in appended.values() if written), marks])
 
 
 def drain(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str, run: int = 1,
           tables: Iterable[str] = schemas.CORE_LOAD_ORDER) -> None:
-    """Run the standing loads of the given tables over what has landed, all
-    at once, and wait until every one has finished."""
-    for t in tables:
-        if not path_exists(spark, f"{landing}/table={t}"):
-            spark.createDataFrame([], LINES_SCHEMA).write.mode("append").parquet(f"{landing}/table={t}")
-    queries = [StandingLoad(spark, wh, t, landing, checkpoint).start(run) for t in tables]
-    errors = []
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            errors.append(q.exception())
-    if errors:
-        raise RuntimeError(f"standing loads failed: {errors}")
+    """Run the standing loads of the given tables over what has landed since
+    their last run, and wait until they have finished."""
+    tables = sorted(tables)
+    if not path_exists(spark, landing):
+        spark.createDataFrame([], LINES_SCHEMA).write.partitionBy("table").parquet(landing)
+    progress = f"{checkpoint.rstrip('/')}/{'all' if set(tables) == set(schemas.CORE) else '-'.join(tables)}"
+    stream = spark.readStream.schema(LINES_SCHEMA).parquet(landing).where(F.col("table").isin(tables))
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: load_batch(wh, batch, batch_id, progress, run))
+        .option("checkpointLocation", progress).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def handled_files(wh: Warehouse, tables: Iterable[str] = schemas.CORE_LOAD_ORDER) -> DataFrame:
     """One row per handled file of every load: table_name, file_name, rows,
     arrived_at, run."""
-    parts = [wh.spark.read.schema(HANDLED_SCHEMA).parquet(*paths) for t in tables if (paths := wh.current_paths("pipes", f"handled_{t}"))]
-    parts = parts or [wh.spark.createDataFrame([], HANDLED_SCHEMA)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name", "file_name").agg(
+    return handled(wh).where(F.col("table_name").isin(list(tables))).groupBy("table_name", "file_name").agg(
         F.sum("rows").alias("rows"), F.min("arrived_at").alias("arrived_at"), F.min("run").alias("run"))
 
 
@@ -161,8 +138,7 @@ def reset_core(wh: Warehouse) -> None:
     """Replace every core table with an empty one and forget which files were
     handled, together."""
     empty = {("core", t): wh.spark.createDataFrame([], schemas.struct("core", t)) for t in schemas.CORE}
-    empty |= {("pipes", f"handled_{t}"): wh.spark.createDataFrame([], HANDLED_SCHEMA) for t in schemas.CORE}
-    wh.replace(empty)
+    wh.replace({**empty, ("pipes", "handled"): wh.spark.createDataFrame([], HANDLED_SCHEMA)})
 
 
 def stage_paths(root: str) -> tuple[str, str]:
@@ -174,18 +150,6 @@ def stage_paths(root: str) -> tuple[str, str]:
 DEFAULT_STOP = dt.datetime(2026, 1, 26)
 
 
-def _row_counts(wh: Warehouse, layer: str, tables: Iterable[str], with_layer: bool = False) -> DataFrame:
-    parts = []
-    for t in tables:
-        agg = wh.read(layer, t).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        cols = ([F.lit(layer).alias("layer")] if with_layer else []) + [F.lit(t).alias("table_name"), "rows"]
-        parts.append(agg.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def pipe_ingest_stage_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land every staged delivery, drain the eight loads; the handled files."""
     wh = Warehouse(spark, root or fresh_root(spark))
@@ -219,7 +183,8 @@ def reload_core_via_pipes(spark: SparkSession, wh: Warehouse, lines: DataFrame)
     landing, checkpoint = (f"{p}-{new_version()}" for p in stage_paths(wh.root))
     land(lines, landing)
     drain(spark, wh, landing, checkpoint, run=1)
-    return _row_counts(wh, "core", schemas.CORE_LOAD_ORDER)
+    rows = wh.current_rows()
+    return spark.createDataFrame([(t, rows["core", t]) for t in schemas.CORE_LOAD_ORDER], "table_name string, rows bigint")
 
 
 def reload_core_via_pipes_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
