@@ -67,3 +67,11 @@ BUILDERS = {
     "partsupp_dim": lambda core: partsupp_dim(core["partsupp"], core["part"], core["supplier"]),
     "lineitem_order_fact": lambda core: lineitem_order_fact(core["lineitem"], core["orders"]),
 }
+
+# The core tables that each mart table is built from.
+NEEDS = {
+    "nation_dim": {"nation", "region"},
+    "customer_dim": {"customer"},
+    "partsupp_dim": {"partsupp", "part", "supplier"},
+    "lineitem_order_fact": {"lineitem", "orders"},
+}

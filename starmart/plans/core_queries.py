@@ -32,6 +32,7 @@ from starmart.plans.mart_queries import (
     desc,
     forecasting_revenue_change,
     market_share,
+    net_by_supplier,
     pricing_summary,
     profit_by_nation_year,
     returned_item_reporting,
@@ -130,7 +131,7 @@ ORDER BY o_orderpriority NULLS LAST""")
 def core_local_supplier_volume(core: Tables, region: str = "EUROPE", start: str | dt.date = "1997-01-01") -> DataFrame:
     s = _date(start)
     r = core["region"].where(F.col("r_name") == region).select("r_regionkey")
-    n = core["nation"].join(r, F.col("n_regionkey") == r["r_regionkey"]).select("n_nationkey", "n_name")
+    n = F.broadcast(core["nation"].join(F.broadcast(r), F.col("n_regionkey") == r["r_regionkey"]).select("n_nationkey", "n_name"))
     c = core["customer"].select("c_custkey", "c_nationkey")
     c = c.join(n, c["c_nationkey"] == n["n_nationkey"]).select("c_custkey", "c_nationkey", "n_name")
     sup = core["supplier"].select("s_suppkey", "s_nationkey")
@@ -138,6 +139,7 @@ def core_local_supplier_volume(core: Tables, region: str = "EUROPE", start: str
         core, None, (F.col("o_orderdate") >= F.lit(s)) & (F.col("o_orderdate") < F.lit(_add_months(s, 12))))
     lines = lines.select("o_custkey", "l_suppkey", net_price().alias("net"))
     j = lines.join(c, lines["o_custkey"] == c["c_custkey"])
+    j = j.groupBy("l_suppkey", "c_nationkey", "n_name").agg(F.sum("net").alias("net"))
     j = j.join(sup, (j["l_suppkey"] == sup["s_suppkey"]) & (j["c_nationkey"] == sup["s_nationkey"]))
     return j.groupBy("n_name").agg(total(F.col("net")).alias("revenue")).orderBy(desc("revenue"))
 
@@ -172,10 +174,11 @@ def core_volume_shipping(core: Tables, nation_a: str = "INDIA", nation_b: str =
     lines = _lines_with_orders(
         core, (F.col("l_shipdate") >= F.lit(_date(start))) & (F.col("l_shipdate") <= F.lit(_date(end))))
     lines = lines.select("l_suppkey", "o_custkey", "l_shipdate", net_price().alias("net"))
-    j = lines.join(sup, lines["l_suppkey"] == sup["s_suppkey"]).join(cust, lines["o_custkey"] == cust["c_custkey"])
+    j = net_by_supplier(lines, cust)
+    j = j.join(sup, j["l_suppkey"] == sup["s_suppkey"])
     sn, cn = F.col("supp_nation"), F.col("cust_nation")
     j = j.where(((sn == nation_a) & (cn == nation_b)) | ((sn == nation_b) & (cn == nation_a)))
-    out = j.groupBy("supp_nation", "cust_nation", F.year("l_shipdate").cast("bigint").alias("l_year")).agg(
+    out = j.groupBy("supp_nation", "cust_nation", "l_year").agg(
         total(F.col("net")).alias("revenue"))
     return out.orderBy(asc("supp_nation"), asc("cust_nation"), asc("l_year"))
 
@@ -185,15 +188,16 @@ def core_national_market_share(core: Tables, nation: str = "CHINA", region: str
                                ptype: str = "STANDARD BURNISHED BRASS", start: str | dt.date = "1995-01-01",
                                end: str | dt.date = "1996-12-31") -> DataFrame:
     r = core["region"].where(F.col("r_name") == region).select("r_regionkey")
-    n1 = core["nation"].join(r, F.col("n_regionkey") == r["r_regionkey"]).select(F.col("n_nationkey").alias("n1_key"))
-    n2 = core["nation"].select(F.col("n_nationkey").alias("n2_key"), F.col("n_name").alias("supp_nation"))
+    n1 = F.broadcast(core["nation"].join(F.broadcast(r), F.col("n_regionkey") == r["r_regionkey"]).select(F.col("n_nationkey").alias("n1_key")))
+    n2 = F.broadcast(core["nation"].select(F.col("n_nationkey").alias("n2_key"), F.col("n_name").alias("supp_nation")))
     p = core["part"].where(F.col("p_type") == ptype).select("p_partkey")
     sup = core["supplier"].join(n2, F.col("s_nationkey") == n2["n2_key"]).select("s_suppkey", "supp_nation")
     cust = core["customer"].join(n1, F.col("c_nationkey") == n1["n1_key"]).select("c_custkey")
-    lines = _lines_with_orders(
-        core, None, (F.col("o_orderdate") >= F.lit(_date(start))) & (F.col("o_orderdate") <= F.lit(_date(end))))
-    lines = lines.select("l_partkey", "l_suppkey", "o_custkey", "o_orderdate", net_price().alias("volume"))
-    j = lines.join(p, lines["l_partkey"] == p["p_partkey"])
+    lines = core["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", net_price().alias("volume"))
+    # The part type leaves few lines, so only those meet the orders.
+    lines = lines.join(p, lines["l_partkey"] == p["p_partkey"])
+    o = core["orders"].where((F.col("o_orderdate") >= F.lit(_date(start))) & (F.col("o_orderdate") <= F.lit(_date(end))))
+    j = lines.join(o.select("o_orderkey", "o_custkey", "o_orderdate"), F.col("l_orderkey") == F.col("o_orderkey"))
     j = j.join(sup, j["l_suppkey"] == sup["s_suppkey"]).join(cust, j["o_custkey"] == cust["c_custkey"])
     return market_share(j.select(F.year("o_orderdate").cast("bigint").alias("o_year"), "supp_nation", "volume"), nation)
 

@@ -15,8 +15,12 @@ A history is a folder with three append-only parts:
 * ``stamps/``  one row per take (stamp, take and row count), appended only
   after the snapshot's rows are committed, so a half-written snapshot is
   never listed; an empty snapshot is listed too;
-* ``expired/`` stamps that expiry removed. Their rows stay on storage but no
-  read reaches them; lifecycle rules of the storage can reclaim them.
+* ``expired/`` stamps that expiry removed.
+
+Expiry deletes the files of expired snapshots and their stamps if this very
+``History`` object wrote them. Those of earlier runs are only listed as
+expired, and no read reaches them; lifecycle rules of the storage can reclaim
+them.
 
 Times are always arguments, so results are repeatable.
 """
@@ -32,7 +36,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.mart import nation_dim
 from starmart.plans.view_sql import with_mart
-from starmart.session import fresh_root, path_exists
+from starmart.session import file_system, fresh_root, path_exists
 from starmart.sources.tables import read_core_view
 from starmart.sources.warehouse import Warehouse
 
@@ -65,16 +69,17 @@ class History:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.written: dict[tuple[int, int], list[str]] = {}  # folders of the takes written here
 
     def _read(self, part: str, schema: T.StructType) -> DataFrame:
         path = f"{self.path}/{part}"
-        if not path_exists(self.spark, path):
+        if not path_exists(self.spark, path.removesuffix("/*")):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def live_stamps(self) -> DataFrame:
         """(snapshot_us, take, rows) of every listed, unexpired snapshot."""
-        latest = self._read("stamps", STAMPS_SCHEMA).groupBy("snapshot_us").agg(
+        latest = self._read("stamps/*", STAMPS_SCHEMA).groupBy("snapshot_us").agg(
             F.max("take").alias("take"), F.max_by("rows", "take").alias("rows"))
         return latest.join(self._read("expired", EXPIRED_SCHEMA), "snapshot_us", "left_anti")
 
@@ -91,8 +96,9 @@ class History:
         (df.withColumn("snapshot_us", F.lit(us)).withColumn("take", F.lit(take)).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("append").partitionBy("snapshot_us", "take").parquet(f"{self.path}/data"))
         rows = int(obs.get["rows"])
-        self.spark.createDataFrame([(us, take, rows)], STAMPS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/stamps")
+        stamp = f"{self.path}/stamps/{take}"
+        self.spark.createDataFrame([(us, take, rows)], STAMPS_SCHEMA).coalesce(1).write.parquet(stamp)
+        self.written[us, take] = [stamp, f"{self.path}/data/snapshot_us={us}/take={take}"]
         return rows
 
     def rows(self, schema: T.StructType) -> DataFrame:
@@ -116,12 +122,19 @@ class History:
     def expire(self, now: dt.datetime, days: float = 3) -> DataFrame:
         """Expire snapshots older than ``now - days`` except the newest one
         at or before that cutoff; returns the kept snapshots (snapshot_at,
-        rows)."""
+        rows). The stamp goes before the rows, so that a listed snapshot can
+        always be read."""
         cutoff = _us(now - dt.timedelta(days=days))
         stamps = self.live_stamps()
         at_cutoff = stamps.where(F.col("snapshot_us") <= cutoff).agg(F.max("snapshot_us").alias("keep"))
         doomed = stamps.join(at_cutoff, F.col("snapshot_us") < F.col("keep")).select("snapshot_us")
+        gone = {r["snapshot_us"] for r in doomed.collect()}
+        own = [take for take in self.written if take[0] in gone]
         doomed.coalesce(1).write.mode("append").parquet(f"{self.path}/expired")
+        for take in own:
+            for folder in self.written.pop(take):
+                fs, path = file_system(self.spark, folder)
+                fs.delete(path(folder), True)
         return self.kept()
 
     def kept(self) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import split_fields
 from starmart.operators.conform import bind, checked
-from starmart.operators.mart import BUILDERS
+from starmart.operators.mart import BUILDERS, NEEDS
 from starmart.plans.stage_sql import REFRESH_ROWS_SQL, RELOAD_CORE_ROWS_SQL, load_sql
 from starmart.plans.view_sql import with_mart
 from starmart.session import file_system, fresh_root
@@ -101,8 +101,9 @@ def load_folder(wh: Warehouse, folder: str) -> DataFrame:
 
 
 def build_mart_tables(core: Mapping[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
-    """The four mart tables from core tables, each checked on write."""
-    return {("mart", t): checked(BUILDERS[t](core), "mart", t) for t in schemas.MART_BUILD_ORDER}
+    """The mart tables that can be built from the given core tables, all four
+    from all eight, each checked on write."""
+    return {("mart", t): checked(BUILDERS[t](core), "mart", t) for t in schemas.MART_BUILD_ORDER if NEEDS[t] <= core.keys()}
 
 
 def reload_mart(wh: Warehouse, core: Mapping[str, DataFrame] | None = None) -> list[Written]:

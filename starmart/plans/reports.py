@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.compare import labelled, multiset_diff
+from starmart.operators.compare import labelled, same_answers
 from starmart.operators.mart import mart_view
 from starmart.plans import core_queries as cq
 from starmart.plans import mart_queries as mq
@@ -123,15 +123,14 @@ REPEATED_ROWS_REPORT_SQL = " UNION ALL ".join(
 
 def compare_core_and_mart_answers(core: Tables, mart: Tables | None = None) -> DataFrame:
     """For Q1-Q10 with default parameters: row counts on both layers and
-    whether the answers hold the same multiset of rows (doubles compared to
-    10 significant digits, column names aside)."""
+    whether the answers hold the same multiset of rows (doubles equal within
+    1e-9 of their size, column names aside)."""
     mart = mart or mart_view(core)
     parts = []
     for q in MART_QUERIES:
-        d = multiset_diff(MART_QUERIES[q](mart), CORE_QUERIES[q](core), digits=10)
+        d = same_answers(MART_QUERIES[q](mart), CORE_QUERIES[q](core))
         parts.append(d.select(
-            F.lit(q).alias("query"), F.col("rows_in").alias("mart_rows"), F.col("rows_out").alias("core_rows"),
-            ((F.col("missing") == 0) & (F.col("extra") == 0)).alias("same")))
+            F.lit(q).alias("query"), F.col("rows_left").alias("mart_rows"), F.col("rows_right").alias("core_rows"), "same"))
     return reduce(DataFrame.unionByName, parts)
 
 

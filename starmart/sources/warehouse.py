@@ -101,16 +101,18 @@ class Warehouse:
             if schema is None:
                 raise KeyError(f"{layer}.{table} has never been published")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", "true")
         return (reader.schema(schema) if schema is not None else reader).parquet(*paths)
 
-    def write(self, df: DataFrame, layer: str, table: str, mode: str = "replace") -> Written:
+    def write(self, df: DataFrame, layer: str, table: str, mode: str = "replace", folders: list[str] | None = None) -> Written:
         """Write a new, unpublished version (``replace`` or ``append``);
-        returns it with its row count, counted in the same pass as the write."""
+        returns it with its row count, counted in the same pass as the write.
+        ``folders`` names helper columns that are not stored: rows with
+        different values of them go to different files."""
         version = new_version()
         path = f"{self.root}/{layer}/{table}/{version}"
         obs = Observation(f"rows_{layer}_{table}_{version[-8:]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*folders or []).parquet(path)
         return Written(layer, table, version, path, int(obs.get["rows"]), mode)
 
     def publish(self, written: list[Written]) -> None:

@@ -4,6 +4,7 @@ snapshots and retention, on small tables made for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -75,3 +76,18 @@ def test_a_repeated_stamp_replaces_its_snapshot(spark, scratch):
     assert h.rows(schema).count() == 1
     assert h.as_of(schema, now=T0, offset_s=0).count() == 1
     assert [r["rows"] for r in h.kept().collect()] == [1]
+
+
+def test_expiry_deletes_only_what_it_wrote_itself(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], SCHEMA)
+    earlier = T0 - dt.timedelta(days=20)
+    History(spark, scratch).snapshot(rows, earlier)
+    h = History(spark, scratch)
+    for days in (10, 5, 1):
+        h.snapshot(rows, T0 - dt.timedelta(days=days))
+    assert h.expire(now=T0, days=3).count() == 2 and h.rows(rows.schema).count() == 2
+    files = [f for _, _, names in os.walk(scratch) for f in names if f.startswith("part-")]
+    folders = [d for d, _, names in os.walk(os.path.join(scratch, "data")) if any(n.startswith("part-") for n in names)]
+    assert len(folders) == 3 and not any(str((T0 - dt.timedelta(days=10) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)) in d for d in folders)
+    assert len(files) > 3
+    assert History(spark, scratch).kept().count() == 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from starmart import schemas
 from starmart.plans.reports import referential_integrity_report, repeated_rows
-from starmart.operators.compare import multiset_diff
+from starmart.operators.compare import multiset_diff, same_answers
 
 
 def core(spark, **rows):
@@ -38,7 +38,17 @@ def test_multiset_diff_counts_multiplicity(spark):
     b = spark.createDataFrame([(1, 1.0), (3, 3.0)], "k bigint, x double")
     d = multiset_diff(a, b).first()
     assert (d["rows_in"], d["rows_out"], d["missing"], d["extra"]) == (3, 2, 2, 1)
-    near = spark.createDataFrame([(1, 1.0 + 1e-13)], "k bigint, x double")
-    exact = spark.createDataFrame([(1, 1.0)], "k bigint, x double")
-    assert multiset_diff(near, exact, digits=10).first()["missing"] == 0
-    assert multiset_diff(near, exact).first()["missing"] == 1
+
+
+def test_answers_agree_within_a_relative_tolerance(spark):
+    def same(left, right):
+        schema = "k string, x double, y double"
+        return tuple(same_answers(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).first())
+
+    rows = [("a", 1.0000000005, 5.0), ("a", 3.0, None), (None, 2.0, 1.0), ("b", 0.0, -7e9)]
+    near = [(None, 2.0, 1.0), ("b", 0.0, -7e9), ("a", 3.0, None), ("a", 1.0000000005 - 2e-14, 5.0)]
+    assert same(rows, near) == (4, 4, True)
+    assert same(rows, [*near[:3], ("a", 1.000000002, 5.0)]) == (4, 4, False)
+    assert same(rows, near[:3]) == (4, 3, False)
+    assert same(rows, [*near[:3], ("a", 1.0000000005, None)]) == (4, 4, False)
+    assert same([], []) == (0, 0, True)
