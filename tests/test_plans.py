@@ -44,3 +44,25 @@ def test_forecasting_reads_four_columns_with_pushed_filters(spark, sf001):
 def test_offers_are_reduced_before_meeting_lines(spark, sf001):
     text = plan(mq.mart_local_supplier_volume(mq.read_mart_view(spark, sf001)))
     assert "weight" in text
+
+
+@pytest.mark.parametrize("name,query", [a for a in ALL if a[0][-2:] in ("q5", "q7")], ids=lambda x: x if isinstance(x, str) else "")
+def test_lines_are_summed_before_they_meet_suppliers(spark, sf001, name, query):
+    """With nothing small enough to broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = mq.read_mart_view(spark, sf001) if name.startswith("mart") else cq.read_core_view(spark, sf001)
+        text = query(tables)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(32 << 20))
+    joins = [i for i, line in enumerate(text.splitlines()) if "Join" in line and "l_suppkey" in line]
+    sums = [i for i, line in enumerate(text.splitlines()) if "Aggregate [l_suppkey" in line]
+    assert joins and sums and min(joins) < min(sums), text  # the join stands above the sum
+
+
+@pytest.mark.parametrize("query", [mq.mart_national_market_share, mq.mart_product_type_profit])
+def test_lines_are_chosen_before_they_meet_orders(spark, sf001, query):
+    text = query(mq.read_mart_view(spark, sf001))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    orders = [i for i, line in enumerate(text) if "Join" in line and "o_orderkey" in line]
+    chosen = [i for i, line in enumerate(text) if "Join LeftSemi" in line]
+    assert orders and chosen and min(orders) < min(chosen), text
