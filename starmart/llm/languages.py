@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import documents
+from starmart.llm.shared import documents, within_bytes
 
 UNDETERMINED = "und"
 # First code point of each block range, and the script that it begins.
@@ -203,22 +203,26 @@ class LanguageModel:
         return found
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 500, text_chars: int = 20_000, max_languages: int = 100) -> LanguageModel:
-    """Fit on a bounded sample of rows with text and lang: about
-    ``per_language`` rows of each of the ``max_languages`` most common
-    languages, of each at most ``text_chars`` characters. Rows are drawn by a
-    hash of their text, so equal tables give equal models."""
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+def fit_languages(labelled: DataFrame, per_language: int = 500, rows_in_all: int = 50_000, text_bytes: int = 16 << 20) -> LanguageModel:
+    """Fit on a bounded sample of whole texts with a lang: about
+    ``per_language`` rows of every language, fewer where there are so many
+    languages that these would be more than ``rows_in_all``, or where texts are
+    so long that they pass ``text_bytes``. Rows are drawn by a hash of their
+    text, so equal tables give equal models."""
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
+    counts = rows.groupBy("lang").count().collect()
     if not counts:
         return LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
+    wanted = max(1, min(per_language, rows_in_all // len(counts)))
+    shares = rows.sparkSession.createDataFrame([(r["lang"], 1.0 if r["count"] <= wanted else wanted / r["count"]) for r in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000_007)) / 1_000_000_007
-    wanted = [(F.col("lang") == r["lang"]) & (draw < per_language / r["count"]) for r in counts]
-    picked = wanted[0]
-    for w in wanted[1:]:
-        picked = picked | w
-    sample = rows.where(picked).select(F.substring("text", 1, text_chars).alias("text"), "lang").limit(2 * per_language * len(counts))
-    got = sorted((r["lang"], r["text"]) for r in sample.collect())
+    drawn = rows.withColumn("draw", draw).join(F.broadcast(shares), "lang").where("draw < share")
+    # A language whose few rows all miss its share is learnt from its first.
+    missed = {r["lang"] for r in counts} - {r["lang"] for r in drawn.select("lang").distinct().collect()}
+    if missed:
+        drawn = drawn.union(rows.where(F.col("lang").isin(list(missed))).groupBy("lang").agg(F.min("text").alias("text")).selectExpr(
+            "lang", "text", "0.0 as draw", "1.0 as share").select(drawn.columns))
+    got = sorted((r["lang"], r["text"]) for r in within_bytes(drawn, "lang", "draw", text_bytes).select("lang", "text").collect())
     return LanguageModel.fit([t for _, t in got], [lang for lang, _ in got])
 
 

@@ -36,6 +36,9 @@ def headless(column: str, by: int) -> Column:
     return F.slice(column, 1, F.greatest(F.size(column) - by, F.lit(0)))
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` without text, with counts of each whole text: n_words,
     word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
@@ -43,9 +46,10 @@ def measured(docs: DataFrame) -> DataFrame:
     Words are runs without ASCII white space. A line with a word counts as a
     duplicate if an earlier line equals it. Repeated words are those inside
     five-word windows found twice or more, the first included; windows are
-    compared by 64-bit hashes. A null or empty text has zeros.
+    compared by 64-bit hashes. A null or empty text has zeros. Columns of
+    those names in ``docs`` are replaced.
     """
-    rest = [c for c in docs.columns if c != "text"]
+    rest = [c for c in docs.columns if c not in ("text", *COUNTS)]
     text = F.coalesce("text", F.lit(""))
     df = docs.select(
         *rest,

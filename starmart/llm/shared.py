@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.session import fresh_root
@@ -25,6 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def within_bytes(sample: DataFrame, group: str, order: str, limit: int) -> DataFrame:
+    """The first rows of each group, in ``order``, whose whole texts come to
+    about ``limit`` bytes: the row that passes the limit is the last. Long
+    texts so make a training sample of fewer rows, never of cut texts."""
+    size = F.octet_length("text").cast("bigint")
+    before = F.sum(size).over(Window.partitionBy(group).orderBy(order, "text")) - size
+    return sample.withColumn("_before", before).where(F.col("_before") < limit).drop("_before")
+
+
 def texts_as_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.languages import held_out
-from starmart.llm.shared import documents, hash_words, texts_as_bytes
+from starmart.llm.shared import documents, hash_words, texts_as_bytes, within_bytes
 
 BUCKETS = 1 << 20
 WIDTHS = (1, 2, 3)
@@ -189,10 +189,10 @@ def best_threshold(logits: np.ndarray, truth: np.ndarray) -> float:
     return float(edges[good[len(good) // 2]])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, text_chars: int = 50_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, text_bytes: int = 64 << 20) -> ToxicityModel:
     """Fit on a bounded sample: about ``per_class`` toxic and twice as many
-    other labelled documents, of each at most ``text_chars`` characters. The
-    sample is drawn by a hash of doc_id. ``docs`` may have a lang column, which
+    other labelled documents, whole, or fewer of a class whose texts are so long
+    that they pass ``text_bytes``. The sample is drawn by a hash of doc_id. ``docs`` may have a lang column, which
     serves only to calibrate thresholds."""
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -201,8 +201,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, text
     # At most six times per_class rows, whatever the size of the tables.
     picked = labels.where(draw < wanted).limit(6 * per_class)
     lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
-    rows = docs.where("text is not null").join(F.broadcast(picked), "doc_id").select(
-        "doc_id", F.substring("text", 1, text_chars).alias("text"), "toxic", lang.alias("lang")).limit(6 * per_class).collect()
+    texts = docs.where("text is not null").select("doc_id", "text", lang.alias("lang"))
+    found = texts.join(F.broadcast(picked), "doc_id").withColumn("draw", draw)
+    rows = within_bytes(found, "toxic", "draw", text_bytes).limit(6 * per_class).collect()
     rows = sorted(rows, key=lambda r: (str(r["doc_id"]), r["text"]))
     return train([r["text"].encode() for r in rows], np.array([r["toxic"] for r in rows], np.int64), [r["lang"] for r in rows])
 
