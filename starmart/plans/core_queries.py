@@ -27,7 +27,6 @@ from starmart.plans.mart_queries import (
     _date,
     _forecasting_revenue_change_sql,
     _pricing_summary_sql,
-    _shipping_priority_sql,
     asc,
     desc,
     forecasting_revenue_change,
@@ -102,11 +101,6 @@ def core_shipping_priority(core: Tables, segment: str = "AUTOMOBILE", day: str |
     return shipping_priority(lines, core["customer"], segment, d, k)
 
 
-CORE_SHIPPING_PRIORITY_SQL = with_core(
-    _shipping_priority_sql("customer, orders, lineitem").replace(
-        "c_custkey = o_custkey", "c_custkey = o_custkey AND l_orderkey = o_orderkey"))
-
-
 # ---------------------------------------------------------------- Q4
 def core_order_priority_checking(core: Tables, start: str | dt.date = "1993-10-01") -> DataFrame:
     """Order rows of one quarter with at least one line received after its
