@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.compare import labelled, same_answers
 from starmart.operators.mart import mart_view
-from starmart.plans import core_queries as cq
-from starmart.plans import mart_queries as mq
 from starmart.plans.core_queries import CORE_QUERIES
 from starmart.plans.mart_queries import MART_QUERIES
 from starmart.plans.view_sql import CORE_VIEW_CTES
