@@ -7,7 +7,7 @@ import json
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,47 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 # printable in Latin-1, else the next free one from 256 upwards.
 _visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _visible)}
+SPACE = chr(BYTE_CHARS[32])
+
+
+class OddSpaces(Exception):
+    """A chunk is empty or begins with white space, so its text cannot be split at spaces."""
+
+
+class PieceIds(dict):
+    """The ids of each piece of the pre-tokenizer, merged when first asked for."""
+
+    def __init__(self, merge: Callable) -> None:
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.merged(piece)
+        return ids
+
+    def merged(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            visible = piece.replace(" ", SPACE)
+        else:
+            visible = piece.encode().decode("latin-1").translate(BYTE_CHARS)
+        ids = [t.id for t in self.merge(visible)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class ChunkIds(dict):
+    """The ids of a space and the chunk after it, put together when first asked for."""
+
+    def __init__(self, pieces: PieceIds) -> None:
+        self.pieces = pieces
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            ids = self.pieces.merged(" " + chunk)
+        elif not chunk or chunk[0].isspace():
+            raise OddSpaces
+        else:
+            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + chunk)))
+        self[chunk] = ids
+        return ids
 
 
 class TextEncoder:
@@ -39,7 +80,7 @@ class TextEncoder:
     the ids are the same either way. ``remembered`` bounds either table.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -52,48 +93,28 @@ class TextEncoder:
             and pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
         )
         self.added = [t["content"] for t in spec.get("added_tokens", [])]
-        self.merge = self.tokenizer.model.tokenize
         self.remembered = remembered
-        self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.pieces = PieceIds(self.tokenizer.model.tokenize)
+        self.chunks = ChunkIds(self.pieces)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def chunk(self, text: str) -> bytes:
-        pieces, out = self.pieces, []
-        for piece in PIECES.findall(text):
-            ids = pieces.get(piece)
-            if ids is None:
-                found = [t.id for t in self.merge(piece.encode().decode("latin-1").translate(BYTE_CHARS))]
-                ids = pieces[piece] = struct.pack(f"<{len(found)}I", *found)
-            out.append(ids)
-        return b"".join(out)
+    def one(self, text: str) -> bytes:
+        if not self.by_chunk or any(a in text for a in self.added):
+            return self.whole(text)
+        head, *rest = text.split(" ")
+        try:
+            return b"".join([*map(self.pieces.__getitem__, PIECES.findall(head)), *map(self.chunks.__getitem__, rest)])
+        except OddSpaces:
+            return self.whole(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        chunks = self.chunks
-        if len(chunks) > self.remembered:
-            chunks.clear()
-        if len(self.pieces) > self.remembered:
-            self.pieces.clear()
-        out = []
-        for text in texts:
-            if not text:
-                out.append(b"")
-                continue
-            head, *rest = text.split(" ")
-            if not self.by_chunk or any(a in text for a in self.added):
-                out.append(self.whole(text))
-                continue
-            new = [c for c in rest if c not in chunks]
-            if any(not c or c[0].isspace() for c in new):
-                out.append(self.whole(text))
-                continue
-            for c in new:
-                chunks[c] = self.chunk(" " + c)
-            out.append(self.chunk(head) + b"".join([chunks[c] for c in rest]))
-        return out
+        for table in (self.chunks, self.pieces):
+            if len(table) > self.remembered:
+                table.clear()
+        return [self.one(text) if text else b"" for text in texts]
 
 
 _encoders: dict[str, TextEncoder] = {}
