@@ -26,6 +26,8 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _visible)}
 SPACE = chr(BYTE_CHARS[32])
+# Below this character every version of Unicode has the same letters.
+LATIN_END = "\u0250"
 
 
 class OddSpaces(Exception):
@@ -58,8 +60,12 @@ class ChunkIds(dict):
         self.pieces = pieces
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():
+        latin = bool(chunk) and max(chunk) < LATIN_END
+        if latin and chunk.isalpha():
             ids = self.pieces.merged(" " + chunk)
+        elif latin and chunk.isprintable() and chunk[:-1].isalpha():
+            # A word and a mark or digit after it, which is a piece of its own.
+            ids = self[chunk[:-1]] + self.pieces[chunk[-1]]
         elif not chunk or chunk[0].isspace():
             raise OddSpaces
         else:
