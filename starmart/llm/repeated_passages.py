@@ -47,13 +47,14 @@ def units(docs: DataFrame, unit: str) -> DataFrame:
         split, f"doc_id {key}, unit_no int, start int, end int, n_words int, digest bigint")
 
 
-def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 6) -> DataFrame:
+def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 20) -> DataFrame:
     """(doc_id, spans) for documents with units that already stand earlier.
 
     The occurrence with the smallest (doc_id, place) stays; all others are
     repeats. Neighbouring repeats form one span (start, end, n_words, first_doc_id:
     the document that keeps its first unit), and spans under ``min_words``
-    words are left alone, since short phrases recur by chance. A digest of any
+    words are left alone, since single short sentences recur in texts that have
+    nothing else in common. Null and empty texts have no units. A digest of any
     frequency is reduced to one row, and these rows are written before they
     meet the units again, so that the join can split a very common digest.
     """
