@@ -1,10 +1,11 @@
 """Exact removal of byte strings that also stand in an earlier document.
 
-Suffixes are ordered only through the threshold length, by passes from the most
-significant digit on. A digit is a short string that every occurrence of a
-repeated window shares, then the stretch of text around it, then the window
-itself. After each pass, suffixes alone in their group can repeat nothing and
-drop out; the groups left at the end are exactly the repeated windows.
+Suffixes are ordered only through the threshold length, by a radix sort from the
+most significant digit on. Suffixes are first dealt to groups by the hash of a
+short string that all occurrences of a repeated window share. Within a group
+they are then ordered by their bytes, eight at a time. After each pass, suffixes
+alone in their group can repeat nothing and drop out; the groups left at the end
+are exactly the repeated windows.
 """
 
 from __future__ import annotations
@@ -96,30 +97,101 @@ def first_digits(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         pick, "doc_id bigint, start int")
 
 
-def repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
+def repeated_suffixes(text: bytes, starts: np.ndarray, group: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the suffixes at ``starts`` agree with another one of their group
+    in their first ``window`` bytes, and a number for each such string.
+
+    Every pass splits the groups by the next eight bytes; the last one may
+    overlap the one before."""
+    digits = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    left = np.arange(len(starts))
+    for depth in (*range(0, window - 8, 8), window - 8):
+        values, digit = np.unique(digits[starts[left] + depth].astype(np.uint64), return_inverse=True)
+        _, group, n = np.unique(group * len(values) + digit, return_inverse=True, return_counts=True)
+        again = n[group] > 1
+        left, group = left[again], group[again]
+    return left, group
+
+
+def earlier_windows(groups: DataFrame, window: int, at_once: int = 50_000) -> DataFrame:
+    """``groups`` (digit, stretch, first, piece) with the column at in place of
+    piece: the windows of the piece that also stand in another piece of the
+    same digit whose first document is an earlier one."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            waiting = pa.concat_tables([t for t in (waiting, pa.Table.from_batches([batch])) if t is not None]).combine_chunks()
+            if waiting.num_rows >= at_once:
+                digits = waiting.column("digit").to_numpy()
+                whole = int(np.searchsorted(digits, digits[-1]))
+                if whole:
+                    yield found(waiting.slice(0, whole))
+                    waiting = waiting.slice(whole)
+        if waiting is not None and waiting.num_rows:
+            yield found(waiting)
+
+    def found(rows: pa.Table) -> pa.RecordBatch:
+        digit, first = (rows.column(c).to_numpy() for c in ("digit", "first"))
+        pieces = rows.column("piece").to_pylist()
+        sizes = np.array([len(p) for p in pieces])
+        windows = sizes - window + 1
+        piece = np.repeat(np.arange(len(pieces)), windows)
+        at = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+        group = np.unique(digit, return_inverse=True)[1]
+        again, same = repeated_suffixes(b"".join(pieces), (np.cumsum(sizes) - sizes)[piece] + at, group[piece], window)
+        lowest = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(lowest, same, first[piece[again]])
+        again = again[first[piece[again]] > lowest[same]]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(piece[again], minlength=len(pieces)))])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[again], pa.int32()))
+        return pa.RecordBatch.from_arrays([pa.array(digit), rows.column("stretch").combine_chunks(), pa.array(first), lists], ["digit", "stretch", "first", "at"])
+
+    return groups.select("digit", "stretch", "first", "piece").repartition("digit").sortWithinPartitions("digit").mapInArrow(
+        compare, "digit bigint, stretch bigint, first bigint, at array<int>")
+
+
+def earlier_windows_apart(groups: DataFrame, window: int) -> DataFrame:
+    """The same as ``earlier_windows``, with a row for each window, so that the
+    pieces of one digit need not meet in one task."""
+    places = F.sequence(F.lit(0), F.octet_length("piece") - window)
+    windows = groups.select("digit", "stretch", "first", "piece", F.explode(places).alias("at")).select(
+        "digit", "stretch", "first", "at", F.expr(f"substring(piece, at + 1, {window})").alias("window"))
+    lowest = windows.groupBy("window").agg(F.min("first").alias("lowest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    partly = windows.join(lowest, "window").where("first > lowest").groupBy("digit", "stretch").agg(F.collect_set("at").alias("at"))
+    return groups.drop("piece").join(partly, ["digit", "stretch"], "left").select("digit", "stretch", "first", "at")
+
+
+def repeated_bytes(docs: DataFrame, window: int = 50, crowded: int = 10_000) -> DataFrame:
     """(doc_id, text_crc, spans): the bytes of each document covered by a
     ``window``-byte string that also starts in a document of smaller doc_id.
 
-    Spans (start, end) count UTF-8 bytes and do not touch. Matches never cross
+    Spans (start, end) count UTF-8 bytes and may overlap. Matches never cross
     documents, and are judged on the input. doc_id must be an integer; rows
     without it take no part, and rows that share one are never compared with
-    each other. ``window`` is at least 24.
+    each other. ``window`` is at least 24. Up to ``crowded`` different stretches
+    of text with one digit are compared in memory, more of them by a shuffle.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = first_digits(docs, window, 16 + size // (16 << 20)).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    wanted = stored(first_digits(docs, window, 16 + size // (16 << 20)).groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "first_digits")
 
     def second_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One copy of each piece is enough.
+        seen: set[int] = set()
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             rows = []
             starts = batch.column("starts")
+            if len(seen) > 300_000:
+                seen.clear()
             for i, text in enumerate(texts_as_bytes(batch.column("text"))):
                 digit, start, end = stretches(text, window)
                 some = np.isin(start, starts[i].values.to_numpy())
                 crc = zlib.crc32(text)
                 for d, a, b in zip(digit[some].view(np.int64).tolist(), start[some].tolist(), end[some].tolist(), strict=True):
                     piece = text[a : b + window - 1]
-                    rows.append((i, crc, d, xxhash.xxh3_64_intdigest(piece) - (1 << 63), a, b, piece))
+                    stretch = xxhash.xxh3_64_intdigest(piece) - (1 << 63)
+                    rows.append((i, crc, d, stretch, a, b, None if (d, stretch) in seen else piece))
+                    seen.add((d, stretch))
             i, *rest = zip(*rows, strict=True) if rows else [()] * 7
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
@@ -130,19 +202,14 @@ def repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
         second_digits, "doc_id bigint, text_crc bigint, digit bigint, stretch bigint, start int, end int, piece binary"), "stretches")
     groups = stored(rows.groupBy("digit", "stretch").agg(F.min("doc_id").alias("first"), F.min("piece").alias("piece")), "stretch_groups")
     # Different stretches of one digit may still share single windows.
-    open_digits = groups.groupBy("digit").count().where("count > 1").select("digit")
-    places = F.sequence(F.lit(0), F.octet_length("piece") - window)
-    windows = groups.join(open_digits, "digit").select("digit", "stretch", "first", "piece", F.explode(places).alias("at")).select(
-        "digit", "stretch", "first", "at", F.expr(f"substring(piece, at + 1, {window})").alias("window"))
-    lowest = windows.groupBy("window").agg(F.min("first").alias("lowest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    partly = windows.join(lowest, "window").where("first > lowest").groupBy("digit", "stretch").agg(F.collect_set("at").alias("at"))
-    known = groups.drop("piece").join(partly, ["digit", "stretch"], "left")
+    many = stored(groups.groupBy("digit").count().where(F.col("count") > crowded).select("digit"), "crowded_digits")
+    known = stored(earlier_windows(groups.join(many, "digit", "left_anti"), window).union(
+        earlier_windows_apart(groups.join(many, "digit", "left_semi"), window)), "known_stretches")
     whole = F.array(F.struct("start", (F.col("end") + window - 1).alias("end")))
     single = F.transform("at", lambda i: F.struct((F.col("start") + i).alias("start"), (F.col("start") + i + window).alias("end")))
     spans = rows.drop("piece").join(known, ["digit", "stretch"]).select(
         "doc_id", "text_crc", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(single)).alias("span"))
-    sorted_spans = F.array_sort(F.collect_set("span"))
-    return spans.groupBy("doc_id", "text_crc").agg(sorted_spans.alias("spans"))
+    return stored(spans.groupBy("doc_id", "text_crc").agg(F.array_sort(F.collect_set("span")).alias("spans")), "repeated_spans")
 
 
 def cut_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:

@@ -19,7 +19,7 @@ from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import cut_pieces, place_pieces
 from starmart.llm.quality_rules import chance_of_at_most, measured, with_verdicts
 from starmart.llm.repeated_passages import repeated_spans, without_spans
-from starmart.llm.repeated_windows import cut_repeated_bytes
+from starmart.llm.repeated_windows import cut_repeated_bytes, repeated_bytes, repeated_suffixes
 from starmart.llm.shared import stored
 from starmart.llm.similar_lines import edit_distance, similar_lines, without_lines
 from starmart.llm.token_ids import ids_checksum, read_token_files, write_token_files
@@ -81,6 +81,20 @@ def test_repeated_windows(docs, texts):
         seen.update(windows)
         expected[i] = bytes(x for k, x in enumerate(b) if k not in hit)
     assert {r["doc_id"]: bytes(r["kept"]) for r in cut_repeated_bytes(docs).collect()} == expected
+    # Digits with many stretches are compared by a shuffle; the bytes found are the same.
+    covered = [{r["doc_id"]: {k for s in r["spans"] for k in range(s["start"], s["end"])} for r in repeated_bytes(docs, crowded=n).collect()} for n in (1, 10_000)]
+    assert covered[0] == covered[1] and sum(map(len, covered[0].values())) == sum(len((t or "").encode()) - len(expected[i]) for i, t in enumerate(texts))
+
+
+def test_repeated_windows_of_no_documents(docs):
+    assert cut_repeated_bytes(docs.where("false")).collect() == []
+    assert {bytes(r["kept"]) for r in cut_repeated_bytes(docs.withColumn("text", F.lit(None).cast("string"))).collect()} == {b""}
+
+
+def test_windows_in_byte_order():
+    text = b"abcdefghijklmnop" * 3
+    which, same = repeated_suffixes(text + b"q" * 16, np.arange(33), np.zeros(33, np.int64), 16)
+    assert which.tolist() == [*range(33)] and same.tolist() == [k % 16 for k in range(33)]
 
 
 def test_token_files_round_trip(spark, docs, texts, tokenizer, scratch):
