@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from starmart.session import fresh_root
 
+# Spark deletes the shuffle files of a query when it ends, not when the JVM
+# happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document table of a folder."""
@@ -19,10 +23,17 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
-    steps, repeated reads and retried tasks never recompute what made it."""
-    path = fresh_root(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    steps, repeated reads and retried tasks never recompute what made it. Its
+    shuffle files are then of no more use and leave the executors' disks."""
+    spark = df.sparkSession
+    path = fresh_root(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def within_bytes(sample: DataFrame, group: str, order: str, limit: int) -> DataFrame:
