@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import documents, mixed, stored, texts_as_bytes
+from starmart.llm.shared import documents, hash_words, mixed, stored, stored_for_now, texts_as_bytes
 
 GRAM = 24
 LOW = (1 << 24) - 1
@@ -161,7 +161,18 @@ def earlier_windows_apart(groups: DataFrame, window: int) -> DataFrame:
     return groups.drop("piece").join(partly, ["digit", "stretch"], "left").select("digit", "stretch", "first", "at")
 
 
-def repeated_bytes(docs: DataFrame, window: int = 50, crowded: int = 10_000) -> DataFrame:
+def known_stretches(rows: DataFrame, window: int, crowded: int) -> DataFrame:
+    """(digit, stretch, first, at) for each different stretch of ``rows``: its
+    first document, and which of its windows stand in a still earlier one."""
+    groups = rows.groupBy("digit", "stretch").agg(F.min("doc_id").alias("first"), F.min("piece").alias("piece"))
+    with stored_for_now(groups, "stretch_groups") as groups:
+        # Different stretches of one digit may still share single windows.
+        many = stored(groups.groupBy("digit").count().where(F.col("count") > crowded).select("digit"), "crowded_digits")
+        return stored(earlier_windows(groups.join(many, "digit", "left_anti"), window).union(
+            earlier_windows_apart(groups.join(many, "digit", "left_semi"), window)), "known_stretches")
+
+
+def repeated_bytes(docs: DataFrame, window: int = 50, crowded: int = 10_000, shares: int = 2) -> DataFrame:
     """(doc_id, text_crc, spans): the bytes of each document covered by a
     ``window``-byte string that also starts in a document of smaller doc_id.
 
@@ -176,35 +187,32 @@ def repeated_bytes(docs: DataFrame, window: int = 50, crowded: int = 10_000) ->
     wanted = stored(first_digits(docs, window, 16 + size // (16 << 20)).groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "first_digits")
 
     def second_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One copy of each piece is enough.
-        seen: set[int] = set()
-        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
-            rows = []
-            starts = batch.column("starts")
-            if len(seen) > 300_000:
-                seen.clear()
-            for i, text in enumerate(texts_as_bytes(batch.column("text"))):
+        for batch in (b.slice(k, 2000) for b in batches for k in range(0, b.num_rows, 2000)):
+            parts, pieces, crcs = [], [], []
+            for text, wanted in zip(texts_as_bytes(batch.column("text")), batch.column("starts"), strict=True):
                 digit, start, end = stretches(text, window)
-                some = np.isin(start, starts[i].values.to_numpy())
-                crc = zlib.crc32(text)
-                for d, a, b in zip(digit[some].view(np.int64).tolist(), start[some].tolist(), end[some].tolist(), strict=True):
-                    piece = text[a : b + window - 1]
-                    stretch = xxhash.xxh3_64_intdigest(piece) - (1 << 63)
-                    rows.append((i, crc, d, stretch, a, b, None if (d, stretch) in seen else piece))
-                    seen.add((d, stretch))
-            i, *rest = zip(*rows, strict=True) if rows else [()] * 7
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+                some = np.isin(start, wanted.values.to_numpy())
+                parts.append((digit[some], start[some], end[some]))
+                pieces += [text[a:b] for a, b in zip(start[some].tolist(), (end[some] + window - 1).tolist(), strict=True)]
+                crcs.append(zlib.crc32(text))
+            digit, start, end = (np.concatenate(c) for c in zip(*parts, strict=True))
+            stretch, n = hash_words(pieces), [len(p[0]) for p in parts]
+            # One copy of each piece is enough.
+            order = np.lexsort((stretch, digit))
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (digit[order[1:]] == digit[order[:-1]]) & (stretch[order[1:]] == stretch[order[:-1]])
+            for i in np.flatnonzero(again).tolist():
+                pieces[i] = None
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(i, pa.int64())), *(pa.array(c, k) for c, k in zip(rest, kinds, strict=True))],
-                ["doc_id", "text_crc", "digit", "stretch", "start", "end", "piece"])
+                [batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(n)), n))), pa.array(np.repeat(np.array(crcs, np.int64), n)),
+                 pa.array(digit.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+                 pa.array(pieces, pa.binary())], ["doc_id", "text_crc", "digit", "stretch", "start", "end", "piece"])
 
     rows = stored(docs.join(wanted.hint("merge"), "doc_id").mapInArrow(
         second_digits, "doc_id bigint, text_crc bigint, digit bigint, stretch bigint, start int, end int, piece binary"), "stretches")
-    groups = stored(rows.groupBy("digit", "stretch").agg(F.min("doc_id").alias("first"), F.min("piece").alias("piece")), "stretch_groups")
-    # Different stretches of one digit may still share single windows.
-    many = stored(groups.groupBy("digit").count().where(F.col("count") > crowded).select("digit"), "crowded_digits")
-    known = stored(earlier_windows(groups.join(many, "digit", "left_anti"), window).union(
-        earlier_windows_apart(groups.join(many, "digit", "left_semi"), window)), "known_stretches")
+    # Digits are compared in shares, so that the disks hold the shuffled pieces of one share only.
+    known = [known_stretches(rows.where(F.pmod("digit", F.lit(shares)) == k), window, crowded) for k in range(shares)]
+    known = reduce(DataFrame.union, known)
     whole = F.array(F.struct("start", (F.col("end") + window - 1).alias("end")))
     single = F.transform("at", lambda i: F.struct((F.col("start") + i).alias("start"), (F.col("start") + i + window).alias("end")))
     spans = rows.drop("piece").join(known, ["digit", "stretch"]).select(

@@ -3,13 +3,16 @@ and hashing, and connected components over an edge table."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.session import fresh_root
+from starmart.session import file_system, fresh_root
 
 # Spark deletes the shuffle files of a query when it ends, not when the JVM
 # happens to collect its garbage.
@@ -21,12 +24,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
     steps, repeated reads and retried tasks never recompute what made it. Its
     shuffle files are then of no more use and leave the executors' disks."""
     spark = df.sparkSession
-    path = fresh_root(spark, name)
+    path = folder or fresh_root(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -36,6 +39,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table is deleted when the block ends. Only what
+    is written within the block may be made from it."""
+    spark = df.sparkSession
+    folder = fresh_root(spark, name)
+    try:
+        yield stored(df, name, folder)
+    finally:
+        files, as_path = file_system(spark, folder)
+        files.delete(as_path(folder), True)
+
+
 def within_bytes(sample: DataFrame, group: str, order: str, limit: int) -> DataFrame:
     """The first rows of each group, in ``order``, whose whole texts come to
     about ``limit`` bytes: the row that passes the limit is the last. Long
