@@ -4,9 +4,10 @@ references lead nowhere are set aside."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -14,7 +15,7 @@ from starmart.plans.reports import REFERENCES
 from starmart.plans.view_sql import with_core
 from starmart.session import file_system, fresh_root
 from starmart.sources.tables import read_core_view
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, new_version
 
 # Every table comes after those that it refers to.
 REPAIR_ORDER = ("region", "nation", "supplier", "customer", "part", "partsupp", "orders", "lineitem")
@@ -22,17 +23,27 @@ REPAIR_ORDER = ("region", "nation", "supplier", "customer", "part", "partsupp",
 IMPLIED = ("line_part", "line_supplier")
 
 
-def with_broken_reference(rows: DataFrame, table: str, kept: Mapping[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``broken_reference``, the first one that names no kept row,
-    or NULL. A reference with a NULL in it is not broken."""
-    broken = F.lit(None).cast("string")
+def missing_targets(wh: Warehouse, rows: DataFrame, table: str, kept: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each reference of a table, the folder of a small table with the keys
+    in ``rows`` that name no kept row. Only the keys are shuffled for it."""
+    found = {}
     for name, child, keys, parent, parent_keys in REFERENCES:
-        if child != table or name in IMPLIED:
-            continue
-        parents = kept[parent].select(*[F.col(p).alias(f"_{name}_{i}") for i, p in enumerate(parent_keys)]).distinct()
-        rows = rows.join(parents, reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_{name}_{i}") for i, k in enumerate(keys)]), "left")
-        given = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        broken = F.coalesce(broken, F.when(given & F.col(f"_{name}_0").isNull(), F.lit(name)))
+        if child == table and name not in IMPLIED:
+            given = rows.select(*[F.col(k).alias(f"_{name}_{i}") for i, k in enumerate(keys)]).dropna().distinct()
+            parents = kept[parent].select(*[F.col(p).alias(f"_{name}_{i}") for i, p in enumerate(parent_keys)])
+            found[name] = f"{wh.root}/repair/{name}/{new_version()}"
+            given.join(parents, given.columns, "left_anti").write.parquet(found[name])
+    return found
+
+
+def with_broken_reference(rows: DataFrame, missing: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``broken_reference``, the first one whose key is in its
+    table of missing ones, or NULL. A reference with a NULL in it is not broken."""
+    broken = F.lit(None).cast("string")
+    for name, _, keys, _, _ in REFERENCES:
+        if name in missing:
+            rows = rows.join(missing[name], reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_{name}_{i}") for i, k in enumerate(keys)]), "left")
+            broken = F.coalesce(broken, F.when(F.col(f"_{name}_0").isNotNull(), F.lit(name)))
     return rows.withColumn("broken_reference", broken)
 
 
@@ -44,22 +55,30 @@ def repair_core(wh: Warehouse, core: Mapping[str, DataFrame]) -> DataFrame:
     Only kept rows count as a reference's target, so an order that is set aside
     takes its lines along. One row per table: table_name, rows_in, repeats
     (surplus copies), set_aside and rows_out. Repairing repaired tables changes
-    nothing."""
-    checked, report, tables = [], [], {}
+    nothing.
+
+    Each table is shuffled and written once: kept rows and those set aside go
+    to folders of their own, which are then published."""
+    helpers, report, publish = [], [], []
     kept: dict[str, DataFrame] = {}
     for t in REPAIR_ORDER:
         columns = [c.name for c in schemas.columns("core", t)]
+        missing = missing_targets(wh, core[t], t, kept)
+        helpers += missing.values()
         once = core[t].groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-        written = wh.write(with_broken_reference(once, t, kept).select(*columns, "_copies", "broken_reference"), "repair", t)
-        checked.append(written.path)
-        rows = wh.spark.read.parquet(written.path)
-        kept[t] = rows.where("broken_reference is null").select(columns)
-        tables["core", t] = kept[t]
-        tables["set_aside", t] = rows.where("broken_reference is not null").select(*columns, "broken_reference")
-        total, aside = rows.agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count("broken_reference")).first()
+        rows = with_broken_reference(once, {name: wh.spark.read.parquet(path) for name, path in missing.items()})
+        seen = Observation(f"repair_{t}_{new_version()[-8:]}")
+        rows = rows.observe(seen, F.coalesce(F.sum("_copies"), F.lit(0)).alias("total"), F.count("broken_reference").alias("aside"))
+        rows = rows.select(*columns, "broken_reference", F.col("broken_reference").isNotNull().alias("aside"))
+        written = wh.write(rows, "core", t, folders=["aside"])
+        total, aside = int(seen.get["total"]), int(seen.get["aside"])
+        for layer, n, value in (("core", written.rows - aside, "false"), ("set_aside", aside, "true")):
+            part = replace(written, layer=layer, path=f"{written.path}/aside={value}", rows=n)
+            publish.append(part if n else wh.write(wh.spark.createDataFrame([], rows.drop("aside").schema), layer, t))
+        kept[t] = wh.spark.read.schema(schemas.struct("core", t)).parquet(publish[-2].path)
         report.append((t, total, total - written.rows, aside, written.rows - aside))
-    wh.replace(tables)
-    for path in checked:
+    wh.publish(publish)
+    for path in helpers:
         fs, as_path = file_system(wh.spark, path)
         fs.delete(as_path(path), True)
     return wh.spark.createDataFrame(report, "table_name string, rows_in bigint, repeats bigint, set_aside bigint, rows_out bigint")

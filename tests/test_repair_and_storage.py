@@ -54,3 +54,10 @@ def test_a_quarter_reads_its_own_lines(spark, scratch, data_root, folder):
     assert all(r["lines"] == r["rows_read"] for r in quarters)
     for q in ("q4", "q10"):
         assert MART_QUERIES[q]({**mart, "lineitem_order_fact": fact}).collect() == MART_QUERIES[q](mart).collect()
+
+
+def test_repair_writes_each_row_once(spark, scratch, sf0001, monkeypatch):
+    written, write = [], Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda *args, **more: written.append(write(*args, **more)) or written[-1])
+    report = {r["table_name"]: r for r in repair_core(Warehouse(spark, scratch), read_core_view(spark, sf0001)).collect()}
+    assert sum(w.rows for w in written if w.table == "lineitem") == report["lineitem"]["rows_out"] + report["lineitem"]["set_aside"]
