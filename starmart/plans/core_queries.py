@@ -52,6 +52,15 @@ def _lines_with_orders(core: Tables, line_filter=None, order_filter=None) -> Dat
     return li.join(o, li["l_orderkey"] == o["o_orderkey"])
 
 
+def _orders_of(core: Tables, customers: DataFrame, order_filter=None) -> DataFrame:
+    """Order keys with the given customers' columns. Orders are fewer and
+    narrower than their lines, so they meet the customers first, and only
+    lines of these orders go on."""
+    o = core["orders"] if order_filter is None else core["orders"].where(order_filter)
+    o = o.select("o_orderkey", "o_custkey")
+    return o.join(customers, o["o_custkey"] == customers["c_custkey"]).drop("o_custkey", "c_custkey")
+
+
 # ---------------------------------------------------------------- Q1
 def core_pricing_summary(core: Tables, cutoff: str | dt.date = "1998-12-01", delta_days: int = 91) -> DataFrame:
     return pricing_summary(core["lineitem"], _date(cutoff) - dt.timedelta(days=delta_days))
@@ -129,11 +138,9 @@ def core_local_supplier_volume(core: Tables, region: str = "EUROPE", start: str
     c = core["customer"].select("c_custkey", "c_nationkey")
     c = c.join(n, c["c_nationkey"] == n["n_nationkey"]).select("c_custkey", "c_nationkey", "n_name")
     sup = core["supplier"].select("s_suppkey", "s_nationkey")
-    lines = _lines_with_orders(
-        core, None, (F.col("o_orderdate") >= F.lit(s)) & (F.col("o_orderdate") < F.lit(_add_months(s, 12))))
-    lines = lines.select("o_custkey", "l_suppkey", net_price().alias("net"))
-    j = lines.join(c, lines["o_custkey"] == c["c_custkey"])
-    j = j.groupBy("l_suppkey", "c_nationkey", "n_name").agg(F.sum("net").alias("net"))
+    o = _orders_of(core, c, (F.col("o_orderdate") >= F.lit(s)) & (F.col("o_orderdate") < F.lit(_add_months(s, 12))))
+    j = core["lineitem"].join(o, F.col("l_orderkey") == o["o_orderkey"])
+    j = j.groupBy("l_suppkey", "c_nationkey", "n_name").agg(F.sum(net_price()).alias("net"))
     j = j.join(sup, (j["l_suppkey"] == sup["s_suppkey"]) & (j["c_nationkey"] == sup["s_nationkey"]))
     return j.groupBy("n_name").agg(total(F.col("net")).alias("revenue")).orderBy(desc("revenue"))
 
@@ -165,10 +172,9 @@ def core_volume_shipping(core: Tables, nation_a: str = "INDIA", nation_b: str =
         "s_suppkey", F.col("n_name").alias("supp_nation"))
     cust = core["customer"].join(n, F.col("c_nationkey") == n["n_nationkey"]).select(
         "c_custkey", F.col("n_name").alias("cust_nation"))
-    lines = _lines_with_orders(
-        core, (F.col("l_shipdate") >= F.lit(_date(start))) & (F.col("l_shipdate") <= F.lit(_date(end))))
-    lines = lines.select("l_suppkey", "o_custkey", "l_shipdate", net_price().alias("net"))
-    j = net_by_supplier(lines, cust)
+    lines = core["lineitem"].where((F.col("l_shipdate") >= F.lit(_date(start))) & (F.col("l_shipdate") <= F.lit(_date(end))))
+    lines = lines.select("l_orderkey", "l_suppkey", "l_shipdate", net_price().alias("net"))
+    j = net_by_supplier(lines.join(_orders_of(core, cust), F.col("l_orderkey") == F.col("o_orderkey")))
     j = j.join(sup, j["l_suppkey"] == sup["s_suppkey"])
     sn, cn = F.col("supp_nation"), F.col("cust_nation")
     j = j.where(((sn == nation_a) & (cn == nation_b)) | ((sn == nation_b) & (cn == nation_a)))
@@ -203,7 +209,8 @@ def core_product_type_profit(core: Tables, word: str = "thistle") -> DataFrame:
     sup = core["supplier"].join(n, F.col("s_nationkey") == n["n_nationkey"]).select("s_suppkey", "nation")
     ps = core["partsupp"].select("ps_partkey", "ps_suppkey", "ps_supplycost")
     li = core["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount")
-    li = li.join(p, li["l_partkey"] == p["p_partkey"])
+    # Lines meet parts and offers in one join, so they are shuffled once for both.
+    ps = ps.join(p, ps["ps_partkey"] == p["p_partkey"])
     j = li.join(ps, (li["l_partkey"] == ps["ps_partkey"]) & (li["l_suppkey"] == ps["ps_suppkey"]))
     j = j.join(sup, j["l_suppkey"] == sup["s_suppkey"])
     o = core["orders"].select("o_orderkey", "o_orderdate")

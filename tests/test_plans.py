@@ -9,6 +9,7 @@ import io
 
 import pytest
 
+from starmart.plans import benchmark
 from starmart.plans import core_queries as cq
 from starmart.plans import mart_queries as mq
 
@@ -66,3 +67,23 @@ def test_lines_are_chosen_before_they_meet_orders(spark, sf001, query):
     orders = [i for i, line in enumerate(text) if "Join" in line and "o_orderkey" in line]
     chosen = [i for i, line in enumerate(text) if "Join LeftSemi" in line]
     assert orders and chosen and min(orders) < min(chosen), text
+
+
+@pytest.mark.parametrize("query", [cq.core_local_supplier_volume, cq.core_volume_shipping])
+def test_orders_meet_customers_before_lines(spark, sf001, query):
+    with benchmark.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = query(cq.read_core_view(spark, sf001))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    lines = [i for i, line in enumerate(text) if "Join" in line and "l_orderkey" in line]
+    customers = [i for i, line in enumerate(text) if "Join" in line and "c_custkey" in line]
+    assert lines and customers and min(lines) < min(customers), text  # the join of lines stands above
+
+
+def test_timed_joins_filter_lines_before_the_shuffle(spark, sf001):
+    """With the sizes of large tables: all are worth a filter, none is broadcast."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with benchmark.settings(spark, {**benchmark.FILTERED_JOINS, **large}):
+        text = cq.core_product_type_profit(cq.read_core_view(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "might_contain" in text
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
